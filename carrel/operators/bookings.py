@@ -120,11 +120,7 @@ def reconcile_booking_state(bookings: DataFrame, events: DataFrame) -> DataFrame
 def late_event_report(events: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per UTC day of event time and kind: distinct events, late ones and the
     largest delay, counting each event at its first arrival."""
-    first = events.groupBy("event_id").agg(
-        F.min("ingested_at").alias("ingested_at"),
-        F.min("event_time").alias("event_time"),
-        F.min("kind").alias("kind"),
-    )
+    first = dedupe_events(events.select("event_id", "kind", "event_time", "ingested_at"))
     delayed = first.withColumn("delay", whole_seconds(F.col("event_time"), F.col("ingested_at")))
     return delayed.groupBy(utc_date(F.col("event_time")).alias("day"), "kind").agg(
         F.count(F.lit(1)).alias("events"),

@@ -26,7 +26,7 @@ def resolve_policy(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolved_bookings(spark, base_dir).select("id", "role", "peak", *ops.LIMITS)
 
 
-_RESOLVED_SQL = """
+RESOLVED_BOOKINGS_SQL = """
 lim AS (
   SELECT applies_to, min(max_duration_minutes) AS d, min(max_advance_days) AS a,
          min(max_concurrent_bookings) AS c, min(grace_period_minutes) AS g
@@ -66,7 +66,7 @@ checked AS (
 )
 """
 
-RESOLVE_POLICY_SQL = "WITH" + _RESOLVED_SQL + """
+RESOLVE_POLICY_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + """
 SELECT id, role, peak, max_duration_minutes, max_advance_days, max_concurrent_bookings, grace_period_minutes FROM res
 """
 
@@ -78,7 +78,7 @@ def check_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-CHECK_DURATION_SQL = "WITH" + _RESOLVED_SQL + "SELECT id, duration_minutes, max_duration_minutes, too_long FROM flags"
+CHECK_DURATION_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + "SELECT id, duration_minutes, max_duration_minutes, too_long FROM flags"
 
 
 def check_advance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def check_advance(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.check_advance(resolved_bookings(spark, base_dir)).select("id", "max_advance_days", "too_early")
 
 
-CHECK_ADVANCE_SQL = "WITH" + _RESOLVED_SQL + "SELECT id, max_advance_days, too_early FROM flags"
+CHECK_ADVANCE_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + "SELECT id, max_advance_days, too_early FROM flags"
 
 
 def check_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def check_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-CHECK_CONCURRENCY_SQL = "WITH" + _RESOLVED_SQL + """
+CHECK_CONCURRENCY_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + """
 SELECT id, user_id, held, max_concurrent_bookings, over_concurrency FROM checked
 """
 
@@ -109,7 +109,7 @@ def detect_no_shows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-DETECT_NO_SHOWS_SQL = "WITH" + _RESOLVED_SQL + """
+DETECT_NO_SHOWS_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + """
 SELECT id, user_id, resource_id, start_time, deadline FROM checked WHERE no_show
 """
 
@@ -119,7 +119,7 @@ def policy_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.policy_compliance(resolved_bookings(spark, base_dir), ["role"])
 
 
-POLICY_COMPLIANCE_SQL = "WITH" + _RESOLVED_SQL + """
+POLICY_COMPLIANCE_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + """
 SELECT role, count(*) AS bookings, count(*) FILTER (WHERE too_long) AS too_long,
        count(*) FILTER (WHERE too_early) AS too_early, count(*) FILTER (WHERE NOT too_long AND NOT too_early) AS neither
 FROM flags GROUP BY role
@@ -162,7 +162,7 @@ def enforce_booking_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select("id", *FLAG_COLUMNS, "compliant")
 
 
-ENFORCE_BOOKING_POLICIES_SQL = "WITH" + _RESOLVED_SQL + """
+ENFORCE_BOOKING_POLICIES_SQL = "WITH" + RESOLVED_BOOKINGS_SQL + """
 , f AS (
   SELECT id, end_time <= start_time AS invalid,
     user_id NOT IN (SELECT id FROM users) AS unknown_user,
