@@ -181,3 +181,74 @@ def outcome_tally(outcomes: DataFrame, by: list[str]) -> DataFrame:
         F.count_if(F.col("done")).alias("succeeded"),
         F.count_if(~F.col("done")).alias("failed"),
     ).withColumn("passed", F.col("failed") == 0)
+
+
+# Roles a registration request may ask for.
+VALID_ROLES = ["STUDENT", "FACULTY", "ADMIN"]
+# Exactly one '@' with at least one character on either side.
+_EMAIL_SHAPE = r"^[^@]+@[^@]+$"
+
+
+def validate_registrations(registrations: DataFrame) -> DataFrame:
+    """Normalise every request and give the first reason it is refused.
+
+    Reasons, first match: empty_username, bad_email, bad_role, repeat (an
+    earlier seq sent the same normalised username, email and role).  A repeat
+    is found with a per-triple minimum seq joined back, not a window, so a
+    triple sent a million times is pre-aggregated map-side and its join
+    partition can be split by adaptive execution.
+    """
+    norm = registrations.select(
+        "seq",
+        strip_ws(F.col("username")).alias("username"),
+        norm_email(F.col("email")).alias("email"),
+        F.upper(strip_ws(F.col("role"))).alias("role"),
+    )
+    triple = ["username", "email", "role"]
+    firsts = norm.filter(F.col("email").isNotNull() & F.col("role").isNotNull()).groupBy(*triple).agg(
+        F.min("seq").alias("_first_seq")
+    )
+    joined = norm.join(firsts, triple, "left")
+    reason = (
+        F.when(F.coalesce(F.col("username"), F.lit("")) == "", F.lit("empty_username"))
+        .when(F.col("email").isNull() | ~F.col("email").rlike(_EMAIL_SHAPE), F.lit("bad_email"))
+        .when(~F.coalesce(F.col("role").isin(*VALID_ROLES), F.lit(False)), F.lit("bad_role"))
+        .when(F.col("seq") > F.col("_first_seq"), F.lit("repeat"))
+    )
+    return joined.select(
+        "seq", "username", "email", "role", reason.isNull().alias("valid"), reason.alias("reason")
+    )
+
+
+def identity_nodes(users: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Accounts and requests as graph nodes with their two identity keys.
+
+    Node ids interleave the two id spaces (2 * users.id, 2 * seq + 1), so they
+    are unique and stay ``bigint`` for ids below 2^62.
+    """
+    people = users.select(
+        F.lit("user").alias("kind"),
+        F.col("id").alias("record_id"),
+        (F.col("id") * 2).alias("node"),
+        strip_ws(F.col("username")).alias("name_key"),
+        norm_email(F.col("email")).alias("email_key"),
+    )
+    requests = registrations.select(
+        F.lit("request").alias("kind"),
+        F.col("seq").alias("record_id"),
+        (F.col("seq") * 2 + 1).alias("node"),
+        strip_ws(F.col("username")).alias("name_key"),
+        norm_email(F.col("email")).alias("email_key"),
+    )
+    return people.unionByName(requests)
+
+
+def identity_clusters(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Per record: its cluster's smallest account id and seq, and its size."""
+    labelled = nodes.select("kind", "record_id", "node").join(components, "node")
+    stats = labelled.groupBy("component").agg(
+        F.min(F.when(F.col("kind") == "user", F.col("record_id"))).alias("min_user_id"),
+        F.min(F.when(F.col("kind") == "request", F.col("record_id"))).alias("min_seq"),
+        F.count(F.lit(1)).alias("cluster_size"),
+    )
+    return labelled.join(stats, "component").select("kind", "record_id", "min_user_id", "min_seq", "cluster_size")

@@ -1,5 +1,6 @@
 """Account jobs: lookups, the roster, approvals, registration merges, deletes
-by either key and registration outcomes.
+by either key, registration outcomes, request validation and identity
+clusters.
 
 Merging jobs write the next state of the account table under the session's
 work area and return their per-request report, read back from what was written.
@@ -14,6 +15,7 @@ from carrel import schemas
 from carrel.functions.ordinals import assign_ordinals
 from carrel.functions.text import strip_ws
 from carrel.operators import accounts as ops
+from carrel.operators.components import connected_components, star_edges
 from carrel.operators.loads import largest_id
 from carrel.plans.params import NOW
 from carrel.session import work_path
@@ -235,3 +237,63 @@ SELECT role, count(*) AS attempts, count(*) FILTER (WHERE done) AS succeeded,
        count(*) FILTER (WHERE NOT done) AS failed, count(*) FILTER (WHERE NOT done) = 0 AS passed
 FROM r GROUP BY role
 """
+
+
+def validate_registrations(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Normalise the registration requests and split them into clean rows
+    (``path/clean``) and a quarantine with reasons (``path/quarantine``);
+    returns both, read back from what was written."""
+    target = path or work_path(spark, "validate_registrations")
+    checked = ops.validate_registrations(_registrations(spark, base_dir))
+    write_table(checked.filter(F.col("valid")), f"{target}/clean")
+    write_table(checked.filter(~F.col("valid")), f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/clean").unionByName(spark.read.parquet(f"{target}/quarantine"))
+
+
+VALIDATE_REGISTRATIONS_SQL = r"""
+WITH n AS (
+  SELECT seq, regexp_replace(username, '^\s+|\s+$', '', 'g') AS username,
+         lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email,
+         upper(regexp_replace(role, '^\s+|\s+$', '', 'g')) AS role
+  FROM registrations
+), r AS (
+  SELECT n.*, CASE
+    WHEN coalesce(username, '') = '' THEN 'empty_username'
+    WHEN email IS NULL OR NOT regexp_full_match(email, '[^@]+@[^@]+') THEN 'bad_email'
+    WHEN role IS NULL OR role NOT IN ('STUDENT', 'FACULTY', 'ADMIN') THEN 'bad_role'
+    WHEN EXISTS (SELECT 1 FROM n p WHERE p.seq < n.seq AND p.username = n.username AND p.email = n.email
+                 AND p.role = n.role) THEN 'repeat'
+  END AS reason
+  FROM n
+)
+SELECT seq, username, email, role, reason IS NULL AS valid, reason FROM r
+"""
+
+
+def account_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and registration requests grouped into identities linked,
+    transitively, by an equal trimmed username or an equal normalised email."""
+    nodes = ops.identity_nodes(_users(spark, base_dir), _registrations(spark, base_dir))
+    edges = star_edges(nodes, "node", "name_key").unionByName(star_edges(nodes, "node", "email_key"))
+    return ops.identity_clusters(nodes, connected_components(nodes, edges))
+
+
+ACCOUNT_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE nodes AS (
+  SELECT 'user' AS kind, id AS record_id, regexp_replace(username, '^\s+|\s+$', '', 'g') AS u,
+         lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e FROM users
+  UNION ALL
+  SELECT 'request', seq, regexp_replace(username, '^\s+|\s+$', '', 'g'),
+         lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) FROM registrations
+), links AS (
+  SELECT a.kind AS ak, a.record_id AS ai, b.kind AS bk, b.record_id AS bi
+  FROM nodes a JOIN nodes b ON a.u = b.u OR (a.e IS NOT NULL AND a.e = b.e)
+), reach(ak, ai, bk, bi) AS (
+  SELECT kind, record_id, kind, record_id FROM nodes
+  UNION
+  SELECT r.ak, r.ai, l.bk, l.bi FROM reach r JOIN links l ON l.ak = r.bk AND l.ai = r.bi
+)
+SELECT ak AS kind, ai AS record_id, min(bi) FILTER (WHERE bk = 'user') AS min_user_id,
+       min(bi) FILTER (WHERE bk = 'request') AS min_seq, count(*) AS cluster_size
+FROM reach GROUP BY ak, ai
+"""

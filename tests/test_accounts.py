@@ -1,9 +1,11 @@
+import os
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from carrel import schemas
+from carrel.operators import accounts as ops
 from carrel.plans import accounts as plans
 from carrel.session import work_path
 from tests.oracle import assert_same
@@ -19,6 +21,8 @@ CASES = [
     (plans.recreate_accounts, plans.RECREATE_ACCOUNTS_SQL),
     (plans.registration_outcomes, plans.REGISTRATION_OUTCOMES_SQL),
     (plans.outcome_tally, plans.OUTCOME_TALLY_SQL),
+    (plans.validate_registrations, plans.VALIDATE_REGISTRATIONS_SQL),
+    (plans.account_identity_clusters, plans.ACCOUNT_IDENTITY_CLUSTERS_SQL),
 ]
 
 
@@ -56,3 +60,44 @@ def test_provision_actions_and_rerun(spark):
     assert state.filter(F.col("username") == "ann").first().pending_approval is False
     again = plans.provision_into(spark, state, requests, work_path(spark, "provision_test2"))
     assert {r.action for r in again.collect()} <= {"UNCHANGED", "CONFLICT"}
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (plans.validate_registrations, plans.VALIDATE_REGISTRATIONS_SQL),
+        (plans.account_identity_clusters, plans.ACCOUNT_IDENTITY_CLUSTERS_SQL),
+    ],
+    ids=["validate_registrations", "account_identity_clusters"],
+)
+def test_odd_tables(spark, job, sql):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), odd, sql)
+
+
+def test_validation_reasons_first_match(spark, tmp_path):
+    rows = [
+        (1, "  ", "a@b.c", "STUDENT"),
+        (2, "ann", "no-at-sign", "STUDENT"),
+        (3, "ann", "a@@b", "STUDENT"),
+        (4, "ann", " Ann@X.org ", "janitor"),
+        (5, "ann", "ann@x.org", " student "),
+        (6, " ann ", "ANN@x.org", "STUDENT"),
+        (7, "bob", None, "ADMIN"),
+        (8, "bob", "@x.org", "ADMIN"),
+    ]
+    regs = spark.createDataFrame(
+        [(s, u, e, r, 201, T) for s, u, e, r in rows],
+        "seq bigint, username string, email string, role string, status_code int, requested_at timestamp",
+    )
+    got = {r["seq"]: (r["reason"], r["valid"]) for r in ops.validate_registrations(regs).collect()}
+    assert got == {
+        1: ("empty_username", False),
+        2: ("bad_email", False),
+        3: ("bad_email", False),
+        4: ("bad_role", False),
+        5: (None, True),
+        6: ("repeat", False),
+        7: ("bad_email", False),
+        8: ("bad_email", False),
+    }
