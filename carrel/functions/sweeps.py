@@ -28,7 +28,9 @@ def chunked_running_sum(
     """Add ``out`` = sum of ``delta`` over rows of the same keys up to and
     including this row, in the order (``time_us``, *order_by).
 
-    ``time_us`` is an epoch-microsecond column; ``order_by`` breaks ties.
+    ``time_us`` is an integer ordering column (epoch microseconds for
+    instants, or any sequence number), split into chunks of ``chunk_micros``
+    consecutive values; ``order_by`` breaks ties.
     """
     chunked = df.withColumn("_chunk", floor_micros(F.col(time_us), chunk_micros))
     local_w = (

@@ -10,9 +10,10 @@ share of all lines sends at most n rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.sweeps import chunked_running_sum
 from carrel.operators.relational import top_n_per_group
 
 # Trailing white space of a log line, carriage returns included.
@@ -93,9 +94,17 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in [order_col, *rest]])
 
 
-def number_rows(df: DataFrame, key: str, order_col: str, name: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(order_col)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+def number_rows(df: DataFrame, key: str, order_col: str, name: str, chunk: int = 4096) -> DataFrame:
+    """Number rows from 1 per key in ``order_col`` order.
+
+    The numbers are a running count, computed per chunk of ``chunk``
+    consecutive ``order_col`` values and offset by the earlier chunks' counts,
+    so a key that holds most of the rows is still numbered by many tasks.
+    Rows with equal ``order_col`` get consecutive numbers in any order.
+    """
+    ones = df.withColumn("_one", F.lit(1))
+    numbered = chunked_running_sum(ones, [key], order_col, [], "_one", name, chunk)
+    return numbered.drop("_one").withColumn(name, F.col(name).cast("int"))
 
 
 def run_summary(steps: DataFrame) -> DataFrame:

@@ -30,3 +30,17 @@ def test_odd_tables(spark, job, sql):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_number_rows_across_chunks_matches_row_numbers(spark):
+    from carrel.operators.logs import number_rows
+
+    # One hot key over many chunks, with a repeated order value, and a small key.
+    rows = [(1, s) for s in range(1, 40)] + [(1, 7)] + [(2, s) for s in (5, 100, 3)]
+    df = spark.createDataFrame(rows, "run_id long, seq long")
+    got = sorted((r["run_id"], r["seq"], r["n"]) for r in number_rows(df, "run_id", "seq", "n", chunk=3).collect())
+    expected = []
+    for key in (1, 2):
+        ordered = sorted(s for k, s in rows if k == key)
+        expected += [(key, s, i + 1) for i, s in enumerate(ordered)]
+    assert got == sorted(expected)
