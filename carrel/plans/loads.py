@@ -189,9 +189,11 @@ def seed_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     resources = read_table(spark, base_dir, "resources")
     policies = read_table(spark, base_dir, "booking_policies")
-    first = seed_catalog_tables(spark, target_dir, resources, policies, NOW).collect()
+    # The first result is checkpointed, so it keeps the state after the first
+    # run; the comparison runs on the cluster, not on the driver.
+    first = seed_catalog_tables(spark, target_dir, resources, policies, NOW).checkpoint()
     second = seed_catalog_tables(spark, target_dir, resources, policies, NOW)
-    if sorted(first) != sorted(second.collect()):
+    if first.exceptAll(second).limit(1).count() or second.exceptAll(first).limit(1).count():
         raise RuntimeError("second seeding run changed the catalog")
     return second
 
