@@ -83,6 +83,13 @@ def _clear_days(spark: SparkSession, path: str, days: list) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _arrival_order(prefix: str = "") -> F.Column:
+    """The order in which copies of an event compete: first arrival, then the
+    other columns (as in :func:`carrel.operators.bookings.dedupe_events`)."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ["ingested_at", *rest]])
+
+
 def merge_event_batch(
     spark: SparkSession, table_path: str, quarantine_path: str, batch: DataFrame, batch_id: str
 ) -> dict[str, int]:
@@ -90,27 +97,41 @@ def merge_event_batch(
     batch (loadable, rejected) and of the days rewritten (0 for a no-op)."""
     loadable, rejected = split_batch(batch)
     rejected.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
-    incoming = _with_day(dedupe_events(loadable))
-    counts = {"loadable": loadable.count(), "rejected": spark.read.parquet(
-        os.path.join(quarantine_path, f"batch={batch_id}")).count(), "rewritten": 0}
-    if counts["loadable"] == 0:
+    # The de-duplicated batch is used several times below; writing it once to
+    # the shared work area computes it once and keeps it if an executor is lost.
+    batch_path = work_path(spark, "events_batch")
+    _with_day(dedupe_events(loadable)).write.parquet(batch_path)
+    incoming = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(batch_path)
+    stats = incoming.agg(F.count(F.lit(1)), F.min("event_id"), F.max("event_id")).first()
+    counts = {
+        "loadable": loadable.count(),
+        "rejected": spark.read.parquet(os.path.join(quarantine_path, f"batch={batch_id}")).count(),
+        "rewritten": 0,
+    }
+    if stats[0] == 0:
         return counts
     if not _table_exists(spark, table_path):
         _write_days(incoming, table_path)
-        counts["rewritten"] = spark.read.parquet(table_path).count()
+        counts["rewritten"] = stats[0]
         return counts
 
     stored = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(table_path)
-    lo, hi = incoming.agg(F.min("event_id"), F.max("event_id")).first()
-    copies = stored.filter(F.col("event_id").between(lo, hi)).join(
+    copies = stored.filter(F.col("event_id").between(stats[1], stats[2])).join(
         incoming.select("event_id"), "event_id", "left_semi"
     )
+    # A batch changes the table only where an event is new or arrived earlier
+    # than its stored copy; otherwise the load is a no-op and writes nothing.
+    stored_side = copies.select(
+        "event_id", "day", _arrival_order().alias("_stored"), F.lit(True).alias("_present")
+    )
+    against = incoming.select("event_id", _arrival_order().alias("_incoming")).join(stored_side, "event_id", "left")
+    better = against.filter(F.col("_present").isNull() | (F.col("_incoming") < F.col("_stored")))
+    if better.limit(1).count() == 0:
+        return counts
     # One entry per calendar day touched: bounded by the feed's time span.
     days = sorted(r["day"] for r in incoming.select("day").union(copies.select("day")).distinct().collect())
     current = stored.filter(F.col("day").isin(days))
     merged = _with_day(dedupe_events(current.select(*EVENT_COLUMNS).unionByName(incoming.select(*EVENT_COLUMNS))))
-    if merged.exceptAll(current).limit(1).count() == 0 and current.exceptAll(merged).limit(1).count() == 0:
-        return counts
     staged = work_path(spark, "events_merge")
     _write_days(merged, staged)
     staged_df = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(staged)
