@@ -7,8 +7,8 @@ chains, where plain minimum-label propagation needs as many rounds as the
 longest path.  Every step is a ``groupBy`` (map-side partial minimum) and an
 equi-join on the node, so a node with a huge neighbourhood costs one shuffle
 partition that adaptive execution splits, never a per-node Python list.  Each
-round's edges are checkpointed to the session's checkpoint folder, which cuts
-lineage and lets a lost executor recompute only the current round.
+round's edges are written once to the session's shared work area and read back,
+which cuts lineage, so a lost executor costs at most the current round.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.session import work_path
+
 MAX_ROUNDS = 64
 
 
@@ -68,15 +70,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Nodes
     without edges are their own component.  Returns (node, component).
     """
-    current = (
+    spark = edges.sparkSession
+    folder = work_path(spark, "components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema("src bigint, dst bigint").parquet(f"{folder}/{name}")
+
+    current = materialise(
         edges.select("src", "dst")
         .filter(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "round-0",
     )
-    for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint()
+    for round_no in range(1, max_rounds + 1):
+        step = materialise(_small_star(_large_star(current)), f"round-{round_no}")
         changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
         current = step
         if changed == 0:
