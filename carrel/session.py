@@ -15,8 +15,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that every job relies on: UTC session time (all stored timestamps
-# are UTC instants), adaptive execution with skew-join splitting, and no web UI.
+# are UTC instants), adaptive execution with skew-join splitting, no web UI,
+# and streaming state kept in RocksDB (off the JVM heap, with incremental
+# changelog checkpoints) so large state does not grow executor heaps.
 BASE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
