@@ -65,9 +65,11 @@ def seasonal_forecast(
     grid = types.select("type").distinct().select(
         "type", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
     )
-    return grid.join(sums, ["type", "slot"], "left").select(
-        "type",
-        F.timestamp_micros(F.lit(origin_us) + F.col("slot").cast("long") * F.lit(MICROS_PER_HOUR)).alias("hour"),
+    # Null-safe on type, so bookings of resources without a type keep their demand.
+    on = grid["type"].eqNullSafe(sums["type"]) & (grid["slot"] == sums["slot"])
+    return grid.join(sums, on, "left").select(
+        grid["type"].alias("type"),
+        F.timestamp_micros(F.lit(origin_us) + grid["slot"].cast("long") * F.lit(MICROS_PER_HOUR)).alias("hour"),
         F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast_bookings"),
     )
 

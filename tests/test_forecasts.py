@@ -3,6 +3,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 from carrel.operators import forecasts as ops
 from carrel.plans import forecasts as plans
@@ -13,6 +14,11 @@ HOUR = 3_600_000_000
 WEEK = 168 * HOUR
 
 
+def table_sets():
+    return [os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.01", "odd")]
+
+
+@pytest.mark.parametrize("sf_dir", table_sets(), ids=["sf0.01", "odd"])
 def test_demand_forecast_matches_brute_force(spark, sf_dir):
     con = duckdb.connect()
     rows = con.execute(f"""
@@ -40,6 +46,7 @@ def test_demand_forecast_matches_brute_force(spark, sf_dir):
     assert sum(expected.values()) > 0
 
 
+@pytest.mark.parametrize("sf_dir", table_sets(), ids=["sf0.01", "odd"])
 def test_no_show_risk_matches_brute_force(spark, sf_dir):
     strength = plans.RISK_PRIOR_STRENGTH
     resolved = resolved_bookings(spark, sf_dir).select(
@@ -90,3 +97,16 @@ def test_new_user_gets_role_rate(spark):
     (row,) = ops.no_show_risk(df, AS_OF, 20.0).collect()
     assert row["booking_id"] == 3 and row["past_bookings"] == 0
     assert math.isclose(row["risk"], 0.5)
+
+
+def test_forecast_keeps_resources_without_type(spark):
+    resources = spark.createDataFrame([(1, None), (2, "SEAT")], "id long, type string")
+    t = pd.Timestamp("2024-03-04 10:00:00")
+    bookings = spark.createDataFrame(
+        [(1, t.to_pydatetime()), (2, (t + pd.Timedelta(hours=1)).to_pydatetime())],
+        "resource_id long, start_time timestamp",
+    )
+    starts = ops.hourly_starts(bookings, resources)
+    rows = ops.seasonal_forecast(starts, resources, ops.forecast_origin(bookings), 1, 0.5).collect()
+    demand = {r["type"]: sum(x["forecast_bookings"] for x in rows if x["type"] == r["type"]) for r in rows}
+    assert demand == {None: 1.0, "SEAT": 1.0}
