@@ -86,7 +86,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     )
     for round_no in range(1, max_rounds + 1):
         step = materialise(_small_star(_large_star(current)), f"round-{round_no}")
-        changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
+        # Both edge sets are distinct, so one full outer join finds any difference.
+        differ = (
+            step.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        changed = differ.limit(1).count()
         current = step
         if changed == 0:
             break
