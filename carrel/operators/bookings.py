@@ -160,38 +160,35 @@ def active_bookings(bookings: DataFrame) -> DataFrame:
 def double_bookings(bookings: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Pairs of active bookings on one resource whose half-open intervals overlap.
 
-    An interval join: each booking is listed under every time bucket it
-    touches, candidates meet on (resource_id, bucket), and a pair is kept only
-    in the bucket where its overlap begins, so it is reported once.  A busy
-    resource is spread over its buckets instead of landing in one task, and
-    pairs that share no bucket are never formed.
+    An interval join: the earlier-starting booking of a pair is listed under
+    every time bucket it touches, the later one only under the bucket of its
+    start, and they meet on (resource_id, bucket).  The earlier booking is
+    running when the later one starts, so each overlapping pair meets exactly
+    once (ties in start broken by id), a busy resource is spread over its
+    buckets, and two long bookings are not paired again in every hour they
+    share.
     """
     active = active_bookings(bookings).select(
         "id", "resource_id", micros(F.col("start_time")).alias("s"), micros(F.col("end_time")).alias("e")
     )
     first_bucket = floor_micros(F.col("s"), bucket_micros)
     last_bucket = floor_micros(F.col("e") - 1, bucket_micros)
-    listed = active.withColumn(
-        "bucket", F.explode(F.sequence(first_bucket, last_bucket, F.lit(bucket_micros)))
-    )
-    a = listed.alias("a")
-    b = listed.alias("b")
+    a = active.withColumn("bucket", F.explode(F.sequence(first_bucket, last_bucket, F.lit(bucket_micros)))).alias("a")
+    b = active.withColumn("bucket", first_bucket).alias("b")
+    earlier = (F.col("a.s") < F.col("b.s")) | ((F.col("a.s") == F.col("b.s")) & (F.col("a.id") < F.col("b.id")))
     pairs = a.join(
         b,
         (F.col("a.resource_id") == F.col("b.resource_id"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.s") < F.col("b.e"))
+        & earlier
         & (F.col("b.s") < F.col("a.e")),
     )
-    overlap_start = F.greatest(F.col("a.s"), F.col("b.s"))
     overlap_end = F.least(F.col("a.e"), F.col("b.e"))
-    kept = pairs.filter(floor_micros(overlap_start, bucket_micros) == F.col("a.bucket"))
-    return kept.select(
+    return pairs.select(
         F.col("a.resource_id").alias("resource_id"),
-        F.col("a.id").alias("first_id"),
-        F.col("b.id").alias("second_id"),
-        F.floor((overlap_end - overlap_start) / F.lit(60_000_000)).cast("long").alias("overlap_minutes"),
+        F.least(F.col("a.id"), F.col("b.id")).alias("first_id"),
+        F.greatest(F.col("a.id"), F.col("b.id")).alias("second_id"),
+        F.floor((overlap_end - F.col("b.s")) / F.lit(60_000_000)).cast("long").alias("overlap_minutes"),
     )
 
 

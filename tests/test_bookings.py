@@ -89,3 +89,35 @@ def test_double_bookings_edges(spark):
     df = spark.createDataFrame(rows, "id long, resource_id long, start_time timestamp, end_time timestamp, cancelled_at timestamp")
     got = sorted(tuple(r) for r in double_bookings(df).collect())
     assert got == [(7, 2, 3, 60), (7, 2, 4, 30), (7, 3, 4, 30)]
+
+
+def test_double_bookings_long_and_tied_intervals_match_brute_force(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from carrel.operators.bookings import double_bookings
+
+    t0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    spans = [
+        (1, 0, 72 * 60),   # three days
+        (2, 60, 90),
+        (3, 60, 120),      # same start as 2
+        (4, 120, 180),     # touches 3 end-to-start: no overlap
+        (5, 30 * 60, 31 * 60),
+        (6, 80 * 60, 81 * 60),  # after booking 1 ends
+    ]
+    rows = [
+        (i, 7, 1, t0 + timedelta(minutes=s), t0 + timedelta(minutes=e), None, None, t0, t0)
+        for i, s, e in spans
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "id long, user_id long, resource_id long, start_time timestamp, end_time timestamp, "
+        "cancelled_at timestamp, checked_in_at timestamp, created_at timestamp, updated_at timestamp",
+    )
+    got = sorted(tuple(r) for r in double_bookings(df).select("first_id", "second_id", "overlap_minutes").collect())
+    expected = sorted(
+        (a, b, min(ea, eb) - max(sa, sb))
+        for a, sa, ea in spans for b, sb, eb in spans
+        if a < b and sa < eb and sb < ea
+    )
+    assert got == expected
