@@ -76,6 +76,7 @@ def test_odd_tables(spark, job, sql):
 
 
 def test_validation_reasons_first_match(spark, tmp_path):
+    # Made-up registration requests for the test, malformed on purpose.
     rows = [
         (1, "  ", "a@b.c", "STUDENT"),
         (2, "ann", "no-at-sign", "STUDENT"),

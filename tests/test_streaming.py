@@ -55,6 +55,7 @@ def test_intervals_survive_restart_and_late_cancels(spark, tmp_path):
 
 def test_notifications_once_per_event_across_restart(spark, tmp_path):
     folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    # A made-up account for the test.
     users = spark.createDataFrame([(7, "ann", "ann@example.org")], "id bigint, username string, email string")
     start = lambda s: feed.start_notifications(s, users, sink, ckpt)
     write_part(spark, folder, [(1, 1, "CREATE", 0, 1, 2), (2, 1, "CHECK_IN", 1, 1, 2)])
