@@ -65,3 +65,41 @@ def test_notifications_once_per_event_across_restart(spark, tmp_path):
     rows = sorted((r["notification_id"], r["message"], r["username"]) for r in feed.notifications_table(
         spark, sink).collect())
     assert rows == [(1, "Booking 1 created", "ann"), (3, "Booking 1 cancelled", "ann")]
+
+
+def test_audit_landing_quarantines_and_lands_each_id_once(spark, tmp_path):
+    from carrel.streaming import audit
+
+    folder = str(tmp_path / "queue")
+    landed, quarantine, ckpt = str(tmp_path / "landed"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
+
+    def write_messages(rows):
+        # Made-up queue messages for the test; some bodies are broken on purpose.
+        full = [(tag, "audit.create", False, at(tag), body) for tag, body in rows]
+        spark.createDataFrame(full, schemas.AUDIT_QUEUE).coalesce(1).write.mode("append").parquet(folder)
+
+    def run_once():
+        stream = spark.readStream.schema(schemas.AUDIT_QUEUE).option("maxFilesPerTrigger", 1).parquet(folder)
+        run_to_end(audit.start_landing(stream, landed, quarantine, ckpt))
+
+    write_messages([
+        (1, '{"id": 10, "username": "ann", "actionType": "LOGIN", "success": true,'
+            ' "timestamp": "2024-03-01T10:00:00+01:00"}'),
+        (2, '{"id": 11, "username": "bob"'),
+        (3, ""),
+        (4, '{"id": "12", "username": "cy"}'),
+        (5, '[{"id": 13}]'),
+    ])
+    run_once()
+    write_messages([
+        (6, '{"id": 10, "username": "ann", "actionType": "LOGIN", "success": true,'
+            ' "timestamp": "2024-03-01T10:00:00+01:00"}'),
+        (7, '{"id": 14, "timestamp": "not a time"}'),
+    ])
+    run_once()
+    rows = {r["id"]: r for r in audit.audit_table(spark, landed).collect()}
+    assert sorted(rows) == [10, 14]
+    assert rows[10]["action_type"] == "LOGIN" and rows[10]["success"] is True
+    assert rows[10]["timestamp"].replace(tzinfo=timezone.utc) == datetime(2024, 3, 1, 9, tzinfo=timezone.utc)
+    assert rows[14]["timestamp"] is None and rows[14]["username"] is None
+    assert sorted(r["delivery_tag"] for r in audit.quarantine_table(spark, quarantine).collect()) == [2, 3, 4, 5]
