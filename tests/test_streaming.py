@@ -103,3 +103,36 @@ def test_audit_landing_quarantines_and_lands_each_id_once(spark, tmp_path):
     assert rows[10]["timestamp"].replace(tzinfo=timezone.utc) == datetime(2024, 3, 1, 9, tzinfo=timezone.utc)
     assert rows[14]["timestamp"] is None and rows[14]["username"] is None
     assert sorted(r["delivery_tag"] for r in audit.quarantine_table(spark, quarantine).collect()) == [2, 3, 4, 5]
+
+
+def test_usage_counts_survive_restart_and_late_events(spark, tmp_path):
+    folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    resources = spark.createDataFrame([(71, "SEAT"), (72, "STUDY_ROOM")], "id long, type string")
+    start = lambda s: feed.start_usage(s, resources, sink, ckpt)
+    # resource_id is 70 + booking_id in the made-up rows.
+    write_part(spark, folder, [
+        (1, 1, "CREATE", 0, 10, 11),
+        (2, 2, "CREATE", 0, 10, 11),
+        (3, 1, "CHECK_IN", 0, 10, 11),
+        (4, 3, "CREATE", 1, 10, 11),  # resource 73 has no type
+    ])
+    run(spark, folder, start)
+    write_part(spark, folder, [
+        (1, 1, "CREATE", 0, 10, 11),   # redelivery after the restart
+        (5, 2, "CANCEL", 100, 10, 11),
+    ])
+    run(spark, folder, start)
+    # A cancel that happened in hour 0 but arrives four days later.
+    late = [(6, 1, "CANCEL", at(0), at(100), 7, 71, at(10), at(11), "web")]
+    spark.createDataFrame(late, schemas.BOOKING_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+    run(spark, folder, start)
+    got = sorted(
+        (r["window_start"].hour, r["window_start"].day, r["type"], r["creates"], r["cancels"])
+        for r in feed.usage_table(spark, sink).collect()
+    )
+    assert got == sorted([
+        (0, 1, "SEAT", 1, 1),
+        (0, 1, "STUDY_ROOM", 1, 0),
+        (1, 1, None, 1, 0),
+        (at(100).hour, at(100).day, "STUDY_ROOM", 0, 1),
+    ])
