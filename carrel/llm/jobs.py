@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm import chat, licenses, packing, quality, shards, token_counts, token_files
+from carrel.llm import chat, contamination, licenses, packing, quality, shards, token_counts, token_files
 from carrel.session import work_path
 from carrel.sources.tables import table_path
 
@@ -97,3 +97,8 @@ def token_file_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenizer(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return contamination.find_leaks(read_texts(spark, base_dir), read_texts(spark, base_dir, "benchmark"))

@@ -90,27 +90,25 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return joined
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions of all words (runs without ASCII white space), and the
-    number of words before each text: a text's words are a slice of the starts."""
-    if not len(data):
+def word_spans(outside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of all words (runs of bytes not `outside`), and the number
+    of words before each text: a text's words are a slice of the starts."""
+    if not len(outside):
         return np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
-    space = IS_SPACE[data]
-    begins = ~space
-    begins[1:] &= space[:-1]
-    inner = offsets[:-1][offsets[:-1] < len(data)]
-    begins[inner] = ~space[inner]
+    begins = ~outside
+    begins[1:] &= outside[:-1]
+    first = offsets[:-1][offsets[:-1] < len(outside)]
+    begins[first] = ~outside[first]
     starts = np.flatnonzero(begins)
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, outside: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of the word at each start: the sum of hashes of (place, byte)."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data), dtype=np.int64) - np.repeat(starts, lengths)
-    letters = data[starts[0]:]
-    parts = mix((place.astype(np.uint64) << np.uint64(8)) + letters + np.uint64(1 << 60))
-    parts[IS_SPACE[letters]] = 0
+    parts = mix((place.astype(np.uint64) << np.uint64(8)) + data[starts[0]:] + np.uint64(1 << 60))
+    parts[outside[starts[0]:]] = 0
     return mix(np.add.reduceat(parts, starts - starts[0]))
