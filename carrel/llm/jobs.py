@@ -9,7 +9,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm import chat, contamination, licenses, packing, quality, shards, token_counts, token_files
+from carrel.llm import (
+    chat,
+    contamination,
+    licenses,
+    near_copies,
+    packing,
+    quality,
+    shards,
+    token_counts,
+    token_files,
+)
 from carrel.session import work_path
 from carrel.sources.tables import table_path
 
@@ -102,3 +112,8 @@ def tokenizer(name: str) -> str:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return contamination.find_leaks(read_texts(spark, base_dir), read_texts(spark, base_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_copies.near_copy_groups(read_texts(spark, base_dir))
