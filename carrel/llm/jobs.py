@@ -16,6 +16,7 @@ from carrel.llm import (
     near_copies,
     packing,
     quality,
+    repeats,
     shards,
     token_counts,
     token_files,
@@ -117,3 +118,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_copies.near_copy_groups(read_texts(spark, base_dir))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeats.remove_repeats(read_texts(spark, base_dir).select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
