@@ -110,14 +110,11 @@ def local_search(sequences: list[list[int]], lengths: np.ndarray, capacity: int)
     size = lengths.tolist()
     fill = [sum(size[piece] for piece in members) for members in sequences]
     fewest = -(-sum(fill) // capacity)
-    underfull = sorted((i for i in range(len(sequences)) if fill[i] < capacity), key=fill.__getitem__)
-    left = len(sequences)
-    for at, giver in enumerate(underfull):
-        if left <= fewest:
-            break
-        improved = True
-        while fill[giver] and improved:
-            improved = False
+    improved = True
+    while improved and sum(map(bool, fill)) > fewest:
+        improved = False
+        underfull = sorted((i for i, used in enumerate(fill) if 0 < used < capacity), key=fill.__getitem__)
+        for at, giver in enumerate(underfull):
             for taker in underfull[:at:-1]:
                 gain, give, take = _best_exchange(sequences[giver], sequences[taker], size, capacity - fill[taker])
                 # Squared fills grow exactly if the taker ends above the giver's fill.
@@ -129,7 +126,6 @@ def local_search(sequences: list[list[int]], lengths: np.ndarray, capacity: int)
                     fill[giver] -= gain
                     fill[taker] += gain
                     improved = True
-        left -= not fill[giver]
     return [members for members in sequences if members]
 
 
