@@ -38,3 +38,13 @@ def contains_any_ci(c: Column, words: list[str]) -> Column:
 def flag_text(c: Column) -> Column:
     """Boolean rendered the way the account export writes it: t, f or empty."""
     return F.when(c, F.lit("t")).when(~c, F.lit("f")).otherwise(F.lit(""))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    The JSON reader ignores what follows the first value.  Inside an array of one
+    object such a rest breaks the object, and its field reads as null.
+    """
+    wrapped = F.concat(F.lit('[{"p": '), text, F.lit("}]"))
+    return F.coalesce(F.get(F.from_json(wrapped, "array<struct<p: string>>"), F.lit(0))["p"].isNotNull(), F.lit(False))

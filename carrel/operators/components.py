@@ -13,13 +13,13 @@ which cuts lineage, so a lost executor costs at most the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.session import work_path
 
-MAX_ROUNDS = 64
-
 
 def star_edges(members: DataFrame, node: str, key: str) -> DataFrame:
     """Link every node that carries a key to the smallest node carrying it.
@@ -64,7 +64,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.unionByName(upper).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Nodes
@@ -84,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .distinct(),
         "round-0",
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = materialise(_small_star(_large_star(current)), f"round-{round_no}")
         # Both edge sets are distinct, so one full outer join finds any difference.
         differ = (
@@ -96,8 +96,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         current = step
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every component is a star around its smallest node.
     labels = _both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
     return (

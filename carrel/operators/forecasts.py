@@ -3,8 +3,7 @@ risk that a booking becomes a no-show.
 
 Both are plain aggregations over the booking history, so they scale with the
 table: counts are pre-aggregated map-side per (type, hour) or per user, and
-only fixed-size tables (168 weekly slots per type, 24 hours, a few roles) are
-broadcast, after a row-count check.
+only small tables (168 weekly slots per type, 24 hours, a few roles) are joined.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.sizes import broadcast_if_small
 from carrel.functions.time import MICROS_PER_HOUR, floor_micros, micros, utc_hour_of_day
 from carrel.operators.policies import no_show, no_show_deadline
 
@@ -26,7 +24,7 @@ def hourly_starts(bookings: DataFrame, resources: DataFrame) -> DataFrame:
     """(type, hour_us, bookings): bookings starting in each UTC hour per
     resource type.  Every booking made counts, cancelled ones included: a
     cancelled booking still asked for that slot."""
-    types = broadcast_if_small(resources.select(F.col("id").alias("resource_id"), "type"))
+    types = resources.select(F.col("id").alias("resource_id"), "type")
     hour = floor_micros(micros(F.col("start_time")), MICROS_PER_HOUR)
     return (
         bookings.select("resource_id", hour.alias("hour_us"))
@@ -36,14 +34,21 @@ def hourly_starts(bookings: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def forecast_origin(bookings: DataFrame) -> int:
-    """First hour after the latest booking start, in microseconds."""
-    latest = bookings.agg(F.max(micros(F.col("start_time")))).first()[0]
-    return (latest - latest % MICROS_PER_HOUR) + MICROS_PER_HOUR
+def forecast_span(bookings: DataFrame) -> tuple[int, int]:
+    """First hour after the history, in microseconds, and its complete weeks.
+
+    The history ends with the latest booking made; starts after that are advance
+    bookings, of which most are still to come.  Without any booking it is (0, 0).
+    """
+    made, started = bookings.agg(F.max(micros(F.col("created_at"))), F.min(micros(F.col("start_time")))).first()
+    if made is None or started is None:
+        return 0, 0
+    origin = (made - made % MICROS_PER_HOUR) + MICROS_PER_HOUR
+    return origin, max(1, (origin - started) // MICROS_PER_WEEK)
 
 
 def seasonal_forecast(
-    starts: DataFrame, types: DataFrame, origin_us: int, weeks: int = 4, decay: float = 0.5
+    starts: DataFrame, types: DataFrame, origin_us: int, weeks: int, decay: float = 0.5
 ) -> DataFrame:
     """Bookings expected in each hour of the week after ``origin_us``.
 
@@ -53,7 +58,7 @@ def seasonal_forecast(
     Returns (type, hour, forecast_bookings) for every type and all 168 hours.
     """
     weights = [decay ** k for k in range(weeks)]
-    total = float(sum(weights))
+    total = float(sum(weights)) or 1.0
     start_us = origin_us - weeks * MICROS_PER_WEEK
     recent = starts.filter((F.col("hour_us") >= start_us) & (F.col("hour_us") < origin_us))
     age = F.floor((F.lit(origin_us) - F.col("hour_us") - 1) / F.lit(MICROS_PER_WEEK)).cast("int")
@@ -61,7 +66,7 @@ def seasonal_forecast(
     weighted = recent.select(
         "type", slot.cast("int").alias("slot"), (F.pow(F.lit(decay), age) * F.col("bookings")).alias("w")
     )
-    sums = broadcast_if_small(weighted.groupBy("type", "slot").agg((F.sum("w") / F.lit(total)).alias("forecast")))
+    sums = weighted.groupBy("type", "slot").agg((F.sum("w") / F.lit(total)).alias("forecast"))
     grid = types.select("type").distinct().select(
         "type", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
     )
@@ -99,12 +104,12 @@ def no_show_risk(resolved: DataFrame, as_of: datetime, strength: float = 20.0) -
     trials, hits = overall[0], overall[1] or 0
     base = hits / trials if trials else 0.0
 
-    by_role = broadcast_if_small(
+    by_role = (
         settled.groupBy("role").agg(F.count(F.lit(1)).alias("n"), F.sum("miss").alias("k")).select(
             "role", _smoothed(F.col("k"), F.col("n"), F.lit(base), strength).alias("role_rate")
         )
     )
-    by_hour = broadcast_if_small(
+    by_hour = (
         settled.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum("miss").alias("k")).select(
             "hour", _smoothed(F.col("k"), F.col("n"), F.lit(base), strength).alias("hour_rate")
         )

@@ -14,7 +14,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.sizes import broadcast_if_small
 from carrel.functions.sweeps import chunked_running_sum
 from carrel.functions.time import micros, plus_days, plus_minutes, utc_hour_of_day, whole_minutes
 
@@ -39,10 +38,10 @@ def is_peak(start: Column) -> Column:
 def resolve_policy(bookings: DataFrame, users: DataFrame, policies: DataFrame) -> DataFrame:
     """Bookings with role, peak and the four effective limits attached.
 
-    The per-role limit table has one row per policy target, so it is
-    broadcast after a size check; the user lookup is an ordinary join.
+    The per-role limit table has one row per policy target, so
+    Spark broadcasts it by its measured size.
     """
-    limits = broadcast_if_small(policy_limits(policies))
+    limits = policy_limits(policies)
     roles = users.select(F.col("id").alias("_uid"), F.col("role"))
     with_role = bookings.join(roles, bookings["user_id"] == roles["_uid"], "left").drop("_uid")
     with_role = with_role.withColumn("peak", is_peak(F.col("start_time")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel import schemas
-from carrel.functions.text import empty_to_null, flag_text, strip_ws
+from carrel.functions.text import empty_to_null, flag_text, is_one_json_value, strip_ws
 
 DELIMITED_FIELDS = ["username", "email", "role", "pending_approval", "restricted", "rejected"]
 _FLAG_FIELDS = {"pending_approval", "restricted", "rejected"}
@@ -54,19 +54,23 @@ def export_json(users: DataFrame) -> DataFrame:
     return users.select("id", F.to_json(F.struct("username", "email", "role")).alias("json"))
 
 
-def ingest_status_json(status: DataFrame, payload_col: str = "payload") -> DataFrame:
+def ingest_status_json(status: DataFrame, payload_col: str = "payload", keep_empty: bool = False) -> DataFrame:
     """One row per element of a container-status payload.
 
     An array gives its elements in order, a single object one element; both
-    shapes parse with the array schema.  Unparsable or empty payloads give one
-    row with null element, name and state and ``valid`` false.
+    shapes parse with the array schema.  An empty array gives no element, but one
+    row with a null element and ``valid`` true if `keep_empty` is set.  Payloads
+    that are not exactly one JSON value, or empty, give one row with null element,
+    name and state and ``valid`` false.
     """
     parsed = status.withColumn(
         "_arr", F.from_json(F.col(payload_col), schemas.STATUS_PAYLOAD, {"mode": "PERMISSIVE"})
     )
     # An element that is not an object parses as null; treat the payload as bad.
-    good = F.col("_arr").isNotNull() & (F.size(F.filter("_arr", lambda e: e.isNull())) == 0)
+    good = is_one_json_value(F.col(payload_col)) & F.col("_arr").isNotNull() & (F.size(F.filter("_arr", lambda e: e.isNull())) == 0)
     parsed = parsed.withColumn("_arr", F.when(good, F.col("_arr")))
+    if not keep_empty:
+        parsed = parsed.filter(F.col("_arr").isNull() | (F.size("_arr") > 0))
     exploded = parsed.select("*", F.posexplode_outer("_arr").alias("_pos", "_el"))
     return exploded.select(
         *[c for c in status.columns if c != payload_col],

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrel.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_micros, micros
+from carrel.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_micros, micros, utc_date
 from carrel.operators.bookings import active_bookings
 
 
@@ -71,17 +71,16 @@ def hourly_usage(bookings: DataFrame, resources: DataFrame) -> DataFrame:
     )
     hour = F.timestamp_micros(F.col("hour_us"))
     return grouped.select(
-        "resource_id", hour.alias("hour"), F.to_date(hour).alias("day"), "bookings", "users", "occupied_minutes"
+        "resource_id", hour.alias("hour"), utc_date(hour).alias("day"), "bookings", "users", "occupied_minutes"
     )
 
 
 def daily_usage_by_type(bookings: DataFrame, resources: DataFrame) -> DataFrame:
     """Per UTC day and resource type: bookings touching the day, their
     distinct users, union minutes, and utilisation of the whole catalogue of
-    that type (idle resources included).  Needs session time zone UTC for
-    ``to_date``."""
+    that type (idle resources included)."""
     pieces = covered_minutes(hourly_pieces(known_active(bookings, resources)))
-    day = F.to_date(F.timestamp_micros(F.col("hour_us")))
+    day = utc_date(F.timestamp_micros(F.col("hour_us")))
     per_day = pieces.groupBy(day.alias("day"), "type").agg(
         F.count_if(F.col("first_in_day")).alias("bookings"),
         F.count_distinct("user_id").alias("users"),

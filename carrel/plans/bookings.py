@@ -16,7 +16,7 @@ from carrel.operators.relational import top_n_per_group, union_all
 from carrel.plans.params import AS_OF
 from carrel.plans.policies import RESOLVED_BOOKINGS_SQL
 from carrel.session import work_path
-from carrel.sources.sinks import overwrite_partitions, write_table
+from carrel.sources.sinks import write_table
 from carrel.sources.tables import read_table
 
 TOP_RESOURCES = 10
@@ -108,11 +108,11 @@ FROM cnt JOIN occ USING (type, d) JOIN sizes USING (type)
 
 
 def build_usage_statistics(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Hourly usage per resource, written partitioned by day; writing again
-    replaces exactly the days present in the new result."""
+    """Hourly usage per resource, written partitioned by day; every run
+    covers all bookings and replaces all days, those without bookings now included."""
     target = path or work_path(spark, "usage_statistics")
     hourly = usage.hourly_usage(_bookings(spark, base_dir), _resources(spark, base_dir))
-    overwrite_partitions(hourly, target, ["day"])
+    write_table(hourly, target, partition_by=["day"])
     return spark.read.parquet(target).select("resource_id", "hour", "bookings", "users", "occupied_minutes")
 
 
@@ -290,6 +290,8 @@ def referential_integrity(spark: SparkSession, base_dir: str, path: str | None =
         orphan_path = f"{target}/{name}"
         write_table(orphans, orphan_path)
         label = F.lit(name).alias("check_name")
+        # A row of zeros, so that a check of an empty table is reported too.
+        counts.append(spark.range(1).select(label, F.lit(0).alias("_child"), F.lit(0).alias("_orphan")))
         counts.append(child.select(label, F.lit(1).alias("_child"), F.lit(0).alias("_orphan")))
         counts.append(spark.read.parquet(orphan_path).select(label, F.lit(0).alias("_child"), F.lit(1).alias("_orphan")))
     return union_all(*counts).groupBy("check_name").agg(

@@ -1,5 +1,5 @@
 """Estimates from the booking history: hourly demand for the week after the
-latest booking, and the no-show risk of bookings still to come."""
+latest booking made, and the no-show risk of bookings still to come."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from carrel.plans.params import AS_OF
 from carrel.plans.policies import resolved_bookings
 from carrel.sources.tables import read_table
 
-# Weeks of history per forecast and the weight ratio between consecutive weeks.
-FORECAST_WEEKS = 4
+# The weight of a week of history relative to the week after it.
 FORECAST_DECAY = 0.5
 # Pseudo-bookings with which a user's or role's no-show rate is shrunk.
 RISK_PRIOR_STRENGTH = 20.0
@@ -22,7 +21,8 @@ def booking_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     bookings = read_table(spark, base_dir, "bookings")
     resources = read_table(spark, base_dir, "resources")
     starts = ops.hourly_starts(bookings, resources)
-    return ops.seasonal_forecast(starts, resources, ops.forecast_origin(bookings), FORECAST_WEEKS, FORECAST_DECAY)
+    origin, weeks = ops.forecast_span(bookings)
+    return ops.seasonal_forecast(starts, resources, origin, weeks, FORECAST_DECAY)
 
 
 def no_show_risk(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -252,6 +252,8 @@ def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = []
     for name, df in before.items():
         after = spark.read.parquet(f"{target_dir}/{name}")
+        # A row of zeros, so that an empty table is reported too.
+        tagged.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(0).alias("a")))
         tagged.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("b"), F.lit(0).alias("a")))
         tagged.append(after.select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("a")))
     return union_all(*tagged).groupBy("table_name").agg(

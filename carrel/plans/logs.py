@@ -214,7 +214,7 @@ SELECT snapshot_id, run_id, NULL, NULL, NULL, false FROM parsed WHERE arr IS NUL
 def readiness_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per status snapshot: running and total containers and the others."""
     status = read_table(spark, base_dir, "service_status").select("snapshot_id", "run_id", "payload")
-    return ops.readiness(parse_status(status), ["snapshot_id"]).select("snapshot_id", "running", "total", "others")
+    return ops.readiness(parse_status(status, keep_empty=True), ["snapshot_id"]).select("snapshot_id", "running", "total", "others")
 
 
 READINESS_SUMMARY_SQL = "WITH" + _PARSED_SQL.format(source="service_status") + """
@@ -234,7 +234,7 @@ def readiness_report(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "readiness_report")
     write_table(latest, f"{path}/latest")
     latest = spark.read.parquet(f"{path}/latest")
-    parsed = parse_status(latest)
+    parsed = parse_status(latest, keep_empty=True)
     write_table(parsed.filter(~F.col("valid")).select("run_id", "snapshot_id").join(latest, ["run_id", "snapshot_id"]),
                 f"{path}/quarantine")
     summary = ops.readiness(parsed, ["run_id", "snapshot_id"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
+from carrel.functions.text import is_one_json_value
 from carrel.streaming.sinks import append_new_keys, batch_folder, read_log
 
 # Fields of a message body, as sent.
@@ -47,11 +48,15 @@ QUARANTINE_SCHEMA = StructType([
 ])
 
 
+# A date and time with Z or an offset; anything else names no instant.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}.*(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with their parsed body (null when the body is not a JSON
     object holding an integer id)."""
     parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.coalesce(F.trim(F.col("body")).startswith("{"), F.lit(False))
+    is_object = F.coalesce(F.trim(F.col("body")).startswith("{"), F.lit(False)) & is_one_json_value(F.col("body"))
     return messages.select(
         "delivery_tag", "received_at", "body",
         F.when(is_object & parsed["id"].isNotNull(), parsed).alias("msg"),
@@ -67,7 +72,7 @@ def audit_rows(parsed: DataFrame) -> DataFrame:
         m["resourceType"].alias("resource_type"),
         m["description"].alias("description"),
         m["success"].alias("success"),
-        F.try_to_timestamp(m["timestamp"]).alias("timestamp"),
+        F.when(m["timestamp"].rlike(INSTANT), F.try_to_timestamp(m["timestamp"])).alias("timestamp"),
         "delivery_tag",
         "received_at",
     )

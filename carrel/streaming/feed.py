@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from carrel.operators.bookings import state_column
@@ -186,154 +184,42 @@ def booking_state_table(spark: SparkSession, sink: str, as_of: datetime | None =
 
 # ---------------------------------------------------------------- availability
 
-INTERVAL_SCHEMA = StructType([
-    StructField("resource_id", LongType()),
+RESERVATION_SCHEMA = StructType([
     StructField("booking_id", LongType()),
-    StructField("start_time", TimestampType()),
-    StructField("end_time", TimestampType()),
-    StructField("reserved", BooleanType()),
+    StructField("created", StructType([
+        StructField("event_time", TimestampType()),
+        StructField("event_id", LongType()),
+        StructField("resource_id", LongType()),
+        StructField("start_time", TimestampType()),
+        StructField("end_time", TimestampType()),
+    ])),
+    StructField("cancelled", BooleanType()),
 ])
 
-# State of one bucket of bookings, as parallel arrays: the booking, its
-# resource, its interval (from its earliest CREATE, else from its first event),
-# the time and id of that CREATE, whether a CREATE and a CANCEL were seen, and
-# the reserved flag last emitted.  Times are epoch microseconds.
-_STATE_FIELDS = [
-    ("booking_id", "long"), ("resource_id", "long"), ("start_us", "long"), ("end_us", "long"),
-    ("create_us", "long"), ("create_id", "long"), ("has_create", "boolean"), ("has_cancel", "boolean"),
-    ("emitted", "boolean"),
-]
-_BUCKET_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _STATE_FIELDS)
-_STATE_COLUMNS = [name for name, _ in _STATE_FIELDS]
-_CHANGE_SCHEMA = "resource_id long, booking_id long, start_us long, end_us long, reserved boolean"
-# Buckets the bookings are hashed into; each keeps its live bookings' state.
-# A checkpoint is tied to the count it was started with.  Each micro-batch
-# rewrites the state of the buckets it touches, so more buckets mean smaller
-# rewrites; fewer mean less per-call overhead.  At 68k bookings, 512 buckets
-# ran in 70 s and 128 in 84 s on 8 cores.
-AVAILABILITY_BUCKETS = 512
-
-
-_LONGS = [name for name, kind in _STATE_FIELDS if kind == "long"]
-_BOOLS = [name for name, kind in _STATE_FIELDS if kind == "boolean"]
-
-
-def _typed(df: pd.DataFrame) -> pd.DataFrame:
-    """Exact nullable types: ids and microsecond times never pass through floats."""
-    return df.astype({**{c: "Int64" for c in _LONGS}, **{c: "boolean" for c in _BOOLS}})
-
-
-def _fold_events(current: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-    """Merge new events into the bookings' state (one row per booking)."""
-    events = events.sort_values(["t_us", "event_id"], kind="stable")
-    by_booking = events.groupby("booking_id", sort=False)
-    first = by_booking[["resource_id", "start_us", "end_us"]].first().add_prefix("f_")
-    first["cancel"] = events["kind"].eq("CANCEL").groupby(events["booking_id"]).any()
-    creates = events[events["kind"] == "CREATE"].drop_duplicates("booking_id").set_index("booking_id")
-    fresh_cols = creates[["resource_id", "start_us", "end_us", "t_us", "event_id"]].add_prefix("c_")
-    new = first.join(fresh_cols, how="left").astype("Int64", errors="ignore")
-    new["cancel"] = new["cancel"].astype("boolean")
-    merged = current.set_index("booking_id").join(new, how="outer")
-    seen = merged["has_create"].notna()
-    known = merged["has_create"].fillna(False)
-    fresh = merged["c_t_us"].notna()
-    earlier = (merged["c_t_us"] < merged["create_us"]) | (
-        (merged["c_t_us"] == merged["create_us"]) & (merged["c_event_id"] < merged["create_id"])
-    )
-    take = fresh & (~known | earlier.fillna(False))
-    out = pd.DataFrame(index=merged.index)
-    for col in ("resource_id", "start_us", "end_us"):
-        out[col] = merged[col].where(seen, merged[f"f_{col}"]).where(~take, merged[f"c_{col}"])
-    out["create_us"] = merged["create_us"].where(~take, merged["c_t_us"])
-    out["create_id"] = merged["create_id"].where(~take, merged["c_event_id"])
-    out["has_create"] = known | fresh
-    out["has_cancel"] = merged["has_cancel"].fillna(False) | merged["cancel"].fillna(False)
-    out["emitted"] = merged["emitted"].fillna(False)
-    return _typed(out.rename_axis("booking_id").reset_index())[_STATE_COLUMNS]
-
-
-def _plain(series: pd.Series) -> list:
-    return [None if pd.isna(v) else v for v in series.astype(object).tolist()]
 
-
-def _track_bucket(key, batches, state: GroupState):
-    """Fold a bucket's new events into its bookings and emit a row for every
-    booking whose reserved interval appears, changes or goes away.
-
-    A CANCEL seen before its CREATE is remembered.  A booking is evicted once
-    the watermark passes its end; the bucket's timeout is set to the earliest
-    end it still holds, so an idle bucket is cleaned up too.
-    """
-    if state.exists:
-        current = _typed(pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get)), columns=_STATE_COLUMNS))
-    else:
-        current = _typed(pd.DataFrame({c: [] for c in _STATE_COLUMNS}))
-    before = current.set_index("booking_id")[["start_us", "end_us"]]
-    if not state.hasTimedOut:
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if frames:
-            current = _fold_events(current, pd.concat(frames, ignore_index=True))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    reserved = (current["has_create"] & ~current["has_cancel"] & (current["end_us"] > current["start_us"])).fillna(False)
-    evicted = (current["end_us"] < watermark_us).fillna(False)
-    now = reserved & ~evicted
-    prior = before.reindex(current["booking_id"])
-    moved = (prior["start_us"].to_numpy(dtype="float64", na_value=float("nan"))
-             != current["start_us"].to_numpy(dtype="float64", na_value=float("nan"))) | (
-        prior["end_us"].to_numpy(dtype="float64", na_value=float("nan"))
-        != current["end_us"].to_numpy(dtype="float64", na_value=float("nan"))
-    )
-    changed = ((now != current["emitted"]) | (now & moved)).fillna(False).to_numpy(dtype=bool)
-    out = current.loc[changed, ["resource_id", "booking_id", "start_us", "end_us"]].assign(
-        reserved=now.to_numpy(dtype=bool)[changed]
-    )
-    kept = current.loc[~evicted.to_numpy(dtype=bool)].assign(emitted=now.to_numpy(dtype=bool)[~evicted.to_numpy(dtype=bool)])
-    if kept.empty:
-        state.remove()
-    else:
-        state.update(tuple(_plain(kept[c]) for c in _STATE_COLUMNS))
-        state.setTimeoutTimestamp(max(int(kept["end_us"].min()) // 1000, state.getCurrentWatermarkMs() + 1))
-    if not out.empty:
-        yield out.astype({"resource_id": "int64", "booking_id": "int64", "start_us": "int64", "end_us": "int64",
-                          "reserved": bool})
-
-
-def reserved_intervals(events: DataFrame, delay: str = DELAY, buckets: int = AVAILABILITY_BUCKETS) -> DataFrame:
-    """Interval changes per booking: (resource_id, booking_id, start_time,
-    end_time, reserved).
-
-    State is keyed by a hash bucket of the booking id, so a resource with a
-    huge calendar is spread over every bucket and each call folds a whole
-    bucket's events with vectorised pandas.  The state lives in the
-    checkpointed state store, so it survives restarts.
-    """
-    feed = events.withWatermark("event_time", delay).select(
-        F.pmod(F.xxhash64("booking_id"), F.lit(buckets)).alias("bucket"),
-        "booking_id", "resource_id", "kind", "event_time", "event_id",
-        F.unix_micros("event_time").alias("t_us"),
-        F.unix_micros("start_time").alias("start_us"),
-        F.unix_micros("end_time").alias("end_us"),
-    )
-    changes = feed.groupBy("bucket").applyInPandasWithState(
-        _track_bucket, _CHANGE_SCHEMA, _BUCKET_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    return changes.select(
-        "resource_id", "booking_id",
-        F.timestamp_micros("start_us").alias("start_time"),
-        F.timestamp_micros("end_us").alias("end_time"),
-        "reserved",
+def reservations(events: DataFrame) -> DataFrame:
+    """One row per booking: its earliest CREATE (null if none came yet) and whether a
+    CANCEL came.  Both can be merged in any order and repeatedly, so neither late nor
+    redelivered events need to be kept track of."""
+    create = F.struct("event_time", "event_id", "resource_id", "start_time", "end_time")
+    return events.groupBy("booking_id").agg(
+        F.min(F.when(F.col("kind") == "CREATE", create)).alias("created"),
+        F.max(F.coalesce(F.col("kind") == "CANCEL", F.lit(False))).alias("cancelled"),
     )
 
 
-def start_availability(events, sink: str, checkpoint: str, trigger=None, delay=DELAY) -> StreamingQuery:
-    return _start(reserved_intervals(events, delay), "update", checkpoint, trigger).foreachBatch(
-        upsert_log_writer(sink)
+def start_availability(events, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Write each micro-batch reduced to its bookings; `availability_table` merges them."""
+    write = upsert_log_writer(sink)
+    return _start(events, "append", checkpoint, trigger).foreachBatch(
+        lambda batch, batch_id: write(reservations(batch), batch_id)
     ).start()
 
 
 def availability_table(spark: SparkSession, sink: str, as_of: datetime) -> DataFrame:
     """Reserved intervals still running after ``as_of``."""
-    current = latest_per_key(read_log(spark, sink, INTERVAL_SCHEMA), ["booking_id"])
-    return current.filter(F.col("reserved") & (F.col("end_time") > F.lit(as_of))).select(
-        "resource_id", "booking_id", "start_time", "end_time"
-    )
+    merged = read_log(spark, sink, RESERVATION_SCHEMA).groupBy("booking_id").agg(
+        F.min("created").alias("created"), F.max("cancelled").alias("cancelled"))
+    return merged.select("created.resource_id", "booking_id", "created.start_time", "created.end_time", "cancelled").filter(
+        ~F.col("cancelled") & (F.col("end_time") > F.col("start_time")) & (F.col("end_time") > F.lit(as_of))
+    ).drop("cancelled")

@@ -26,12 +26,14 @@ def test_demand_forecast_matches_brute_force(spark, sf_dir):
         JOIN '{os.path.join(sf_dir, "resources.parquet")}' r ON r.id = b.resource_id
     """).fetchall()
     types = {t for (t,) in con.execute(f"SELECT DISTINCT type FROM '{os.path.join(sf_dir, 'resources.parquet')}'").fetchall()}
-    latest = con.execute(f"SELECT max(epoch_us(start_time)) FROM '{os.path.join(sf_dir, 'bookings.parquet')}'").fetchone()[0]
+    latest, first = con.execute(
+        f"SELECT max(epoch_us(created_at)), min(epoch_us(start_time)) FROM '{os.path.join(sf_dir, 'bookings.parquet')}'"
+    ).fetchone()
     origin = latest - latest % HOUR + HOUR
     counts = {}
     for t, s in rows:
         counts[(t, s - s % HOUR)] = counts.get((t, s - s % HOUR), 0) + 1
-    weights = [plans.FORECAST_DECAY ** k for k in range(plans.FORECAST_WEEKS)]
+    weights = [plans.FORECAST_DECAY ** k for k in range((origin - first) // WEEK)]
     expected = {}
     for t in types:
         for slot in range(168):
@@ -107,6 +109,24 @@ def test_forecast_keeps_resources_without_type(spark):
         "resource_id long, start_time timestamp",
     )
     starts = ops.hourly_starts(bookings, resources)
-    rows = ops.seasonal_forecast(starts, resources, ops.forecast_origin(bookings), 1, 0.5).collect()
+    bookings = bookings.selectExpr("*", "start_time AS created_at")
+    rows = ops.seasonal_forecast(starts, resources, ops.forecast_span(bookings)[0], 1, 0.5).collect()
     demand = {r["type"]: sum(x["forecast_bookings"] for x in rows if x["type"] == r["type"]) for r in rows}
     assert demand == {None: 1.0, "SEAT": 1.0}
+
+
+def test_forecast_of_a_known_week(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from carrel.sources.tables import read_table
+
+    bookings, resources = (read_table(spark, sf_dir, name) for name in ("bookings", "resources"))
+    cut = F.lit("2024-03-18 00:00:00").cast("timestamp")
+    origin, weeks = ops.forecast_span(bookings.where(F.col("created_at") < cut))
+    starts = ops.hourly_starts(bookings, resources)
+    week = F.col("hour_us").between(origin, origin + WEEK - 1)
+    actual = starts.where(week).agg(F.sum("bookings")).first()[0]
+    earlier = ops.hourly_starts(bookings.where(F.col("created_at") < cut), resources)
+    expected = ops.seasonal_forecast(earlier, resources, origin, weeks, plans.FORECAST_DECAY)
+    assert expected.agg(F.sum("forecast_bookings")).first()[0] == pytest.approx(actual, rel=0.2)
+    assert ops.forecast_span(bookings.limit(0)) == (0, 0)

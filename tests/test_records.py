@@ -56,3 +56,12 @@ def test_count_labels(spark):
     got = [(r.label, r.value) for r in ops.validate_counts(df, "line").collect()]
     assert got == [("positive", 12), ("zero", 0), ("invalid", None), ("invalid", None), ("invalid", None),
                    ("invalid", None), ("invalid", None), ("positive", 7), ("positive", 7)]
+
+
+def test_only_exactly_one_json_value_is_a_status(spark):
+    # Made-up payloads, some broken on purpose.
+    from carrel.operators.records import ingest_status_json
+
+    texts = ['[{"Name": "a", "State": "running"}]', '{"Name": "a"} {"Name": "b"}', '{"Name": "a"} junk', "[]", "", None]
+    rows = ingest_status_json(spark.createDataFrame(list(enumerate(texts)), "id int, payload string")).collect()
+    assert [(r.id, r.valid) for r in rows] == [(0, True), (1, False), (2, False), (4, False), (5, False)]

@@ -46,11 +46,17 @@ def test_intervals_survive_restart_and_late_cancels(spark, tmp_path):
     got = {r["booking_id"]: (r["resource_id"], r["start_time"].hour) for r in feed.availability_table(
         spark, sink, at(400)).collect()}
     assert got == {6: (76, at(500).hour)}
-    # Booking 4 ended more than the watermark delay before the feed's end: evicted.
-    log = feed.read_log(spark, sink, feed.INTERVAL_SCHEMA)
-    assert [r["reserved"] for r in log.filter("booking_id = 4").orderBy("batch_id").collect()] == [True, False]
-    # Booking 1 is reserved but already over at the feed's last event time.
-    assert log.filter("booking_id = 1 AND reserved").count() >= 1
+
+
+def test_availability_takes_events_however_late(spark, tmp_path):
+    folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    start = lambda s: feed.start_availability(s, sink, ckpt)
+    write_part(spark, folder, [(1, 1, "CREATE", 0, 900, 902), (2, 9, "CREATE", 400, 900, 901)])
+    run(spark, folder, start)
+    # Sixteen days after they happened: a cancel and a create.
+    write_part(spark, folder, [(3, 1, "CANCEL", 2, 900, 902), (4, 3, "CREATE", 3, 910, 911)])
+    run(spark, folder, start)
+    assert {r["booking_id"] for r in feed.availability_table(spark, sink, at(400)).collect()} == {3, 9}
 
 
 def test_notifications_once_per_event_across_restart(spark, tmp_path):
