@@ -15,9 +15,10 @@ first.  Sets that link differ in few shingles, so
 
 Candidates are verified on the whole sets.  To link a large group without comparing
 all its pairs, every document is first compared with the plainest one it shares a key
-with (that with the fewest rare shingles); only pairs that are still in different
-groups, and whose rare shingles leave a link possible, are compared after that.
-Equal sets are one node throughout.
+with (that with the fewest rare shingles).  Pairs still in different groups then meet
+by their rare shingles, or, where these are few, by what they change: if documents do
+not both link to a plainer one, they can only link to each other if they share some
+of their changes against it (see `_changed_alike`).  Equal sets are one node throughout.
 
 A text with one to four words has them all as its only shingle; a null text or one
 without words has none and links with nothing.
@@ -67,8 +68,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     links = stored(_verified(_plainest_partners(keys), sets), "links")
     groups = stored(connected_components(nodes, links), "groups")
-    more = _verified(_open_pairs(keys.join(groups, F.col("set_key") == F.col("node"))), sets)
-    groups = connected_components(nodes, links.unionByName(stored(more, "more-links")))
+    still_open = stored(_open_keys(keys.join(groups, F.col("set_key") == F.col("node"))), "open-keys")
+    changes = stored(_changes(_references(still_open.where("combined")), sets), "changes")
+    pairs = _open_pairs(still_open.where("not combined")).unionByName(_changed_alike(changes)).distinct()
+    near = changes.where("not far").select(F.col("set_key").alias("src"), F.col("reference").alias("dst"))
+    more = stored(_verified(pairs, sets).unionByName(near), "more-links")
+    groups = connected_components(nodes, links.unionByName(more))
 
     grouped = documents.select("doc_id", "n_shingles", "set_key").join(
         groups, F.col("set_key") == F.col("node"), "left").withColumn(
@@ -223,18 +228,75 @@ def _plainest_partners(keys: DataFrame) -> DataFrame:
                                          F.least("x.n_shingles", "h.n_shingles").alias("smaller")))
 
 
-def _open_pairs(keys: DataFrame) -> DataFrame:
-    """All pairs in different groups that may link."""
+def _open_keys(keys: DataFrame) -> DataFrame:
+    """Keys that different groups share, with the nodes that may link by them."""
     fewest = keys.groupBy("key").agg(F.min("edits").alias("fewest"))
     able = keys.join(fewest, "key").where("4 * (edits + fewest) <= n_shingles - edits").drop("fewest")
     mixed = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    able = able.join(mixed.where("low < high").select("key"), "key")
-    pairs = able.alias("x").join(able.alias("y"), "key").where(
+    return able.join(mixed.where("low < high").select("key"), "key")
+
+
+def _open_pairs(keys: DataFrame) -> DataFrame:
+    """All pairs in different groups that may link by these keys."""
+    pairs = keys.alias("x").join(keys.alias("y"), "key").where(
         (F.col("x.component") < F.col("y.component")) & _may_link("x", "y"))
     return _enough_evidence(pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), "x.combined",
                                          F.least("x.n_shingles", "y.n_shingles").alias("smaller")))
 
 
+def _references(keys: DataFrame) -> DataFrame:
+    """(set_key, component, reference): nodes that share a key have a reference in common.
+
+    It is the plainest node that any of the key's nodes shares a key with, so nearly
+    all keys of a large group have the same.
+    """
+    plainest = keys.groupBy("key").agg(F.min(F.struct("edits", "set_key")).alias("plainest"))
+    seen = keys.join(plainest, "key").groupBy("set_key").agg(F.min("plainest").alias("plainest"))
+    reference = keys.join(seen, "set_key").groupBy("key").agg(F.min("plainest").alias("plainest"))
+    return keys.join(reference, "key").select(
+        "set_key", "component", F.col("plainest.set_key").alias("reference")).distinct()
+
+
+def _changes(references: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each node adds to its references and removes from them.
+
+    With a added and r removed shingles, a node links to a reference of n shingles if
+    4a + 5r <= n; that sum is its `distance`, and nodes beyond n are `far`.
+    """
+    own = sets.select("set_key", F.col("shingles").alias("own"))
+    other = sets.select(F.col("set_key").alias("reference"), F.col("shingles").alias("other"))
+    return (
+        references.where("set_key != reference").join(own, "set_key").join(other, "reference")
+        .select("set_key", "component", "reference", F.size("other").alias("size"),
+                F.array_except("own", "other").alias("added"), F.array_except("other", "own").alias("removed"))
+        .withColumn("distance", 4 * F.size("added") + 5 * F.size("removed"))
+        .withColumn("far", F.col("distance") > F.col("size"))
+    )
+
+
+def _changed_alike(changes: DataFrame) -> DataFrame:
+    """Pairs (src, dst) in different groups that may link, at least one of them far.
+
+    Nodes x and y link if 9 times the number of changes they share is at least
+    distance(x) + distance(y) - size.  If x is far and they add nothing alike, y must
+    remove more than it adds, and x removes all of that but less than 4/9 of the
+    surplus.  So one of y's first removed shingles, one more than may be missing, is
+    removed by x too.
+    """
+    surplus = "greatest(size(removed) - size(added), 0)"
+    about = ["reference", "set_key", "component", "size", "distance", F.size("added").alias("n_added"),
+             F.size("removed").alias("n_removed")]
+    x = changes.where("far").select(*about, F.explode(F.concat("added", "removed")).alias("change"))
+    y = changes.select(*about, F.explode(F.expr(
+        f"concat(added, slice(removed, 1, int((4 * {surplus} + 8) div 9)))")).alias("change"))
+    possible = F.expr("9 * (least(x.n_added, y.n_added) + least(x.n_removed, y.n_removed))"
+                      " >= x.distance + y.distance - x.size")
+    pairs = x.alias("x").join(y.alias("y"), ["reference", "change"]).where(
+        (F.col("x.component") != F.col("y.component")) & possible)
+    return pairs.select(F.least("x.set_key", "y.set_key").alias("src"),
+                        F.greatest("x.set_key", "y.set_key").alias("dst")).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets overlap by 80 % of their union."""
     first = sets.select(F.col("set_key").alias("src"), F.col("shingles").alias("left"))

@@ -39,6 +39,20 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(docs)
 
 
+def test_many_variants_of_one_text_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "FREQUENT", 4)
+    rng, base = random.Random(8), [f"w{i}" for i in range(70)]
+    docs = {}
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.randrange(1, 6)):
+            place = rng.randrange(0, len(words), 6)
+            words[place:place + rng.choice([0, 1, 1, 3])] = rng.choice([[], [], ["x"], [f"v{rng.randrange(3000)}"]])
+        docs[i] = " ".join(words)
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(docs.items()), SCHEMA).repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(docs)
+
+
 def without_repeats(docs):
     first, kept = {}, {}
     for i in sorted(docs):
