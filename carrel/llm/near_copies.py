@@ -15,7 +15,7 @@ first.  Sets that link differ in few shingles, so
 
 Candidates are verified on the whole sets.  To link a large group without comparing
 all its pairs, every document is first compared with the plainest one it shares a key
-with (that with the fewest rare shingles).  Pairs still in different groups then meet
+with (that with the fewest rare shingles, then the longest).  Pairs still in different groups then meet
 by their rare shingles, or, where these are few, by what they change: if documents do
 not both link to a plainer one, they can only link to each other if they share some
 of their changes against it (see `_changed_alike`).  Equal sets are one node throughout.
@@ -45,7 +45,7 @@ SMALL_SET = 50  # shingles; below this, one is enough
 # A shingle is frequent if more documents than this have it.  The table of frequent
 # ones is sent to all tasks and holds 8 bytes each, for so many at most.
 FREQUENT = 20
-MAX_FREQUENT = 1 << 16
+MAX_FREQUENT = 1 << 18
 
 KEYS = "doc_id long, n_shingles long, set_key long, n_rare long, rare array<long>, frequent array<long>"
 
@@ -170,15 +170,15 @@ def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
 
 
 def _shared_keys(documents: DataFrame) -> DataFrame:
-    """Index keys of more than one set: (key, combined, set_key, n_shingles, edits).
+    """Index keys of more than one set: (key, combined, set_key, n_shingles, n_rare, edits).
 
     `edits` are shingles that a partner found by a combined key surely lacks.
     """
-    n_rare = F.greatest(F.col("n_rare") - (EVIDENCE - 1), F.lit(0))
+    edits = F.greatest(F.col("n_rare") - (EVIDENCE - 1), F.lit(0))
     single = documents.select(F.explode("rare").alias("key"), F.lit(False).alias("combined"), "set_key", "n_shingles",
-                              F.lit(0).cast("long").alias("edits"))
+                              "n_rare", F.lit(0).cast("long").alias("edits"))
     combined = documents.select(F.explode("frequent").alias("key"), F.lit(True).alias("combined"), "set_key",
-                                "n_shingles", n_rare.alias("edits"))
+                                "n_shingles", "n_rare", edits.alias("edits"))
     keys = single.unionByName(combined)
     shared = keys.groupBy("key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
     return keys.join(shared.where("low < high").select("key"), "key").distinct()
@@ -219,9 +219,15 @@ def _enough_evidence(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _plainest() -> Column:
+    """Of some nodes the one with the fewest rare shingles, then the longest: a text that
+    was shortened lacks what all others have."""
+    return F.min(F.struct("n_rare", (-F.col("n_shingles")).alias("shortness"), "set_key", "n_shingles", "edits"))
+
+
 def _plainest_partners(keys: DataFrame) -> DataFrame:
-    """Every node with the node of fewest edits among those that share a key."""
-    hubs = keys.groupBy("key").agg(F.min(F.struct("edits", "set_key", "n_shingles")).alias("hub"))
+    """Every node with the plainest node among those that share a key."""
+    hubs = keys.groupBy("key").agg(_plainest().alias("hub"))
     pairs = keys.alias("x").join(hubs.select("key", "hub.*").alias("h"), "key").where(
         (F.col("x.set_key") != F.col("h.set_key")) & _may_link("x", "h"))
     return _enough_evidence(pairs.select(F.col("x.set_key").alias("a"), F.col("h.set_key").alias("b"), "combined",
@@ -250,7 +256,7 @@ def _references(keys: DataFrame) -> DataFrame:
     It is the plainest node that any of the key's nodes shares a key with, so nearly
     all keys of a large group have the same.
     """
-    plainest = keys.groupBy("key").agg(F.min(F.struct("edits", "set_key")).alias("plainest"))
+    plainest = keys.groupBy("key").agg(_plainest().alias("plainest"))
     seen = keys.join(plainest, "key").groupBy("set_key").agg(F.min("plainest").alias("plainest"))
     reference = keys.join(seen, "set_key").groupBy("key").agg(F.min("plainest").alias("plainest"))
     return keys.join(reference, "key").select(
@@ -278,20 +284,22 @@ def _changed_alike(changes: DataFrame) -> DataFrame:
     """Pairs (src, dst) in different groups that may link, at least one of them far.
 
     Nodes x and y link if 9 times the number of changes they share is at least
-    distance(x) + distance(y) - size.  If x is far and they add nothing alike, y must
-    remove more than it adds, and x removes all of that but less than 4/9 of the
-    surplus.  So one of y's first removed shingles, one more than may be missing, is
-    removed by x too.
+    distance(x) + distance(y) - size.  Each node's changes are listed in one order, added
+    before removed, and only the first are indexed, one more than may precede the first
+    shared one.  A set of n shingles has n / 5 at most that a linked one lacks, and
+    differs from it in n / 4 at most; and as x is far, y shares over a ninth of its distance.
     """
-    surplus = "greatest(size(removed) - size(added), 0)"
-    about = ["reference", "set_key", "component", "size", "distance", F.size("added").alias("n_added"),
-             F.size("removed").alias("n_removed")]
-    x = changes.where("far").select(*about, F.explode(F.concat("added", "removed")).alias("change"))
-    y = changes.select(*about, F.explode(F.expr(
-        f"concat(added, slice(removed, 1, int((4 * {surplus} + 8) div 9)))")).alias("change"))
+    listed = changes.select(
+        "reference", "set_key", "component", "size", "distance", "far", F.concat("added", "removed").alias("changes"),
+        F.size("added").alias("n_added"), F.size("removed").alias("n_removed"),
+    ).withColumn("n", F.expr("size + n_added - n_removed")).withColumn(
+        "first", F.expr("int(if(n_added > n div 5, n div 5, n div 4) + 1)"))
+    x = listed.where("far").withColumn("change", F.explode(F.expr("slice(changes, 1, first)")))
+    y = listed.withColumn("change", F.explode(F.expr(
+        "slice(changes, 1, least(first, int(n_added + n_removed - distance div 9)))")))
     possible = F.expr("9 * (least(x.n_added, y.n_added) + least(x.n_removed, y.n_removed))"
                       " >= x.distance + y.distance - x.size")
-    pairs = x.alias("x").join(y.alias("y"), ["reference", "change"]).where(
+    pairs = x.drop("changes").alias("x").join(y.drop("changes").alias("y"), ["reference", "change"]).where(
         (F.col("x.component") != F.col("y.component")) & possible)
     return pairs.select(F.least("x.set_key", "y.set_key").alias("src"),
                         F.greatest("x.set_key", "y.set_key").alias("dst")).distinct()
