@@ -202,7 +202,10 @@ def _shared_anchors(rows: pa.Table) -> pa.Table:
     anchor, text = entries["anchor"][order], owners["text_key"][order]
     begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(order)])
     ends = np.append(begins[1:], len(order))
-    shared = np.repeat(text[begins] != text[ends - 1], ends - begins)
+    # A witness speaks for several texts, so even copies of its own text meet the others there.
+    several = text[begins] != text[ends - 1]
+    several[np.searchsorted(begins, np.flatnonzero(entries["kind"][order] == WITNESS), side="right") - 1] = True
+    shared = np.repeat(several, ends - begins)
     found = np.concatenate([np.flatnonzero(entries["kind"] == KNOWN), order[shared & (entries["kind"][order] == OPEN)]])
     entries, owners = entries[found], owners[found]
     return pa.table({

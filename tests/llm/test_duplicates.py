@@ -74,6 +74,17 @@ def test_repeats_match_a_search_for_every_string(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(docs)
 
 
+def test_a_copy_elsewhere_keeps_the_passage_of_near_copies(spark):
+    rng = random.Random(6)
+    passage, *ends = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (120, 60, 60)]
+    first, other = passage + ends[0], passage + ends[1]
+    for same_block in ([(90, first), (50, other)], [(50, first), (50, other)]):
+        rows = spark.sparkContext.parallelize([same_block, [(10, first)]], 2).flatMap(lambda block: block)
+        found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+        kept = {(r.doc_id, r.text): bytes(r.kept).decode() for r in found}
+        assert kept == {(10, first): first, (same_block[0][0], first): "", (50, other): ends[1]}
+
+
 def test_changed_numbers_and_names_are_still_a_leak(spark):
     # A made-up benchmark question, its variants and an unrelated text.
     question = "Alice has 3 apples and buys 5 more apples for 20 dollars. How many apples does Alice have in the end?"
