@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,7 @@ from carrel.llm.textblocks import text_blocks
 from carrel.llm.vocabularies import REMEMBERED_WORDS, broadcast_file, byte_letters, stem_and_marks
 
 REMEMBERED_PAIRS = 1 << 18
+SHORT_FORM = re.compile("'(?:s|t|re|ve|m|ll|d)", re.IGNORECASE | re.ASCII)
 
 
 class PrefixCounter:
@@ -48,6 +50,7 @@ class PrefixCounter:
         self.final_tokens = {t[:-ends] for t in model["vocab"] if t.endswith(self.suffix)}
         self.longest = max(map(len, self.inner_tokens | self.final_tokens))
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.specials = tuple(special)
         self.special = re.compile("|".join(map(re.escape, special)))
         self.letters = byte_letters()
         self.totals: dict[str, int] = {}
@@ -98,11 +101,14 @@ class PrefixCounter:
             if marks or stem != word:
                 known = self.total(stem) + (self.total(marks) if marks else 0)
             else:
-                known = len(self.special.findall(word)) + sum(
-                    self._whole(piece) for part in self.special.split(word) for piece in self._pieces(part))
+                known = self._count(word)
             self.totals[word] = known
         return known
 
+    def _count(self, word: str) -> int:
+        return len(self.special.findall(word)) + sum(
+            self._whole(piece) for part in self.special.split(word) for piece in self._pieces(part))
+
     def _pieces(self, word: str) -> list[str]:
         if word.isascii() and word.isalpha():
             return [word.lower()]
@@ -111,12 +117,57 @@ class PrefixCounter:
 
     def fitting_letters(self, word: str, budget: int) -> int:
         """Characters of the longest prefix of a word with at most `budget` tokens."""
-        stem, marks = stem_and_marks(word)
-        if marks or not word.isalpha() or not word.isascii():
-            fits = [n for n in range(len(word) + 1) if self.total(word[:n]) <= budget]
-        else:
-            fits = [n for n, count in enumerate(self.prefixes(stem.lower())) if count <= budget]
-        return fits[-1]
+        start = 0
+        for end in self._cuts(word):
+            count = self._count(word[start:end])
+            if count > budget:
+                return start + max(n for n, c in enumerate(self._prefix_counts(word[start:end])) if c <= budget)
+            start, budget = end, budget - count
+        return len(word)
+
+    def _prefix_counts(self, part: str) -> list[int]:
+        """Token counts of the first 0, 1, ... characters of a part between two cuts."""
+        pieces = self._pieces(part) or [""]
+        size = {c: len(self.tokenizer.normalizer.normalize_str(c).encode()) for c in set(part)}
+        ends = np.cumsum([0, *[size[c] for c in part]])
+        if ends[-1] != len(pieces[0]) or self.special.search(part) or not unicodedata.is_normalized("NFC", part):
+            return [self._count(part[:n]) for n in range(len(part) + 1)]
+        counts = self.prefixes(pieces[0])
+        return [counts[n] for n in ends]
+
+    def _cuts(self, word: str) -> list[int]:
+        """Ends of parts whose counts add up, also if the word stops anywhere later."""
+        composed = unicodedata.is_normalized("NFC", word)
+        kind = "".join(_kind(c, composed) for c in word)
+        cuts = {i for i in range(1, len(word))
+                if (kind[i - 1] != kind[i] or kind[i] in "NZ") and "J" not in kind[i - 1:i + 1]}
+        for found in SHORT_FORM.finditer(word):
+            first, end = found.span()
+            if first == 0 or first in cuts or word.endswith(self.specials, 0, first):
+                cuts.discard(first + 1)
+                if kind[end:end + 1] != "J":
+                    cuts.add(end)
+            elif kind[first - 1] == "J":
+                cuts.discard(first + 1)
+        after = 0
+        for found in self.special.finditer(word):
+            first, end = found.span()
+            # Until it is complete, its first signs belong to the signs before it.
+            cuts.difference_update(range(first + (first == after or kind[first - 1] != "O"), end))
+            if first == after:
+                cuts.add(first)
+            cuts.add(end)
+            after = end
+        return sorted(cuts - {0, len(word)}) + [len(word)]
+
+
+def _kind(letter: str, composed: bool) -> str:
+    """Letter, number, blank or other sign; J joins its neighbours, as it may change
+    or be changed by them."""
+    category = unicodedata.category(letter)
+    if letter == "\u0130" or not composed and (category[0] == "M" or "\u1160" <= letter <= "\u11FF"):
+        return "J"
+    return "Z" if letter == "\x85" else category[0] if category[0] in "LNZ" else "O"
 
 
 @lru_cache(maxsize=1)

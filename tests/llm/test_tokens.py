@@ -35,6 +35,18 @@ def test_counts_and_cuts_are_exact(docs):
         assert row.fitting_chars == len(text) or count(text[:row.fitting_chars + 1]) > 5
 
 
+def test_long_words_are_cut_without_counting_every_prefix():
+    counter = token_counts.PrefixCounter(library("word_bpe_49k.json").to_str())
+    encode = library("word_bpe_49k.json").encode
+    for unit in ("日本語のテキスト、", "aGk1Zz09/+", "ภาษาไทยดี", "a.b('s')&&x='re';", "--<|endoftext|>it's", "e\u0301te\u0301-"):
+        word = unit * 400
+        for budget in (0, 7, 100, 333):
+            cut = counter.fitting_letters(word, budget)
+            counts = [len(encode(word[:n], add_special_tokens=False).ids) for n in range(cut, cut + 40)]
+            assert counts[0] <= budget < min(counts[1:])
+        assert len(counter.totals) < 10
+
+
 def test_files_give_the_ids_back_in_order(spark, docs):
     folder = work_path(spark, "test-token-files")
     token_files.write_token_files(docs, jobs.tokenizer("word_bpe_49k.json"), folder, end_id=1)
