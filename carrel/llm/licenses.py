@@ -33,7 +33,7 @@ PHRASES = {
 # License families: label, keyword or keywords, expression of the name, SPDX
 # identifier.
 FAMILIES = (
-    ("mit", "mit", "(?:mit|expat)", "mit"),
+    ("mit", "mit|expat", "(?:mit|expat)", "mit"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache 2 0"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1", "apache 1 1"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)", "bsd 2 clause"),
@@ -69,7 +69,7 @@ FAMILIES = (
     ("elastic-2", "elastic", "elastic license(?: version)?(?: 2(?: 0)?)?", "elastic 2 0"),
     ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("wtfpl", "what the", "do what the fuck you want to public license", "wtfpl"),
-    ("cc0-1", "cc", "(?:cc0|creative commons zero)(?: 1 0)?", "cc0 1 0"),
+    ("cc0-1", "cc0|creative commons", "(?:cc0|creative commons zero)(?: 1 0)?", "cc0 1 0"),
     ("cc-by", "cc by|creative commons", "(?:cc by|creative commons attribution)(?: [1-4] [05])?", "cc by 4 0"),
     ("cc-by-sa", "cc by|creative commons", "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?", "cc by sa 4 0"),
     ("cc-by-nd", "cc by|creative commons", "(?:cc by nd|creative commons attribution no ?derivatives)(?: [1-4] [05])?", "cc by nd 4 0"),
@@ -95,7 +95,7 @@ FAMILIES = (
     ("ecl-2", "educational", "educational community license", "ecl 2 0"),
     ("upl-1", "universal", "universal permissive license", "upl 1 0"),
     ("mulan-2", "mulan", "mulan (?:permissive software|psl) (?:license )?v?2", "mulanpsl 2 0"),
-    ("openrail", "rail", "(?:open ?rail|responsible ai license)(?: m)?", "openrail m"),
+    ("openrail", "rail|responsible ai", "(?:open ?rail|responsible ai license)(?: m)?", "openrail m"),
     ("llama", "llama", "llama [1-4](?: [0-9])? community license", "llama community"),
 )
 
@@ -126,7 +126,8 @@ COMMON_WORDS = {"mit", "isc", "zlib", "libpng", "ruby"}
 
 # A text without any of these holds no rule's words.
 KEYWORDS = ("licen", "spdx", "gpl", "bsd", "cc by", "cc0", "creative commons", "public domain", "rights reserved",
-            "confidential", "commercial", "permission", "redistribut", "apache", "mulan", "rail")
+            "confidential", "commercial", "permission", "redistribut", "apache", "mulan", "rail",
+            " mit ", " expat ", " isc ", " zlib ", " libpng ")
 
 # `before_end` is the negative end: in ascending order the longest detection of
 # those that start together comes first.

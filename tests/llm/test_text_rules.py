@@ -65,6 +65,33 @@ def test_there_are_hundreds_of_rules_and_all_are_valid():
         assert 1 <= priority <= licenses.PRIORITIES and 0 < strength <= 1
 
 
+def examples(expression):
+    """Texts that an expression of a license rule matches: every choice of its groups."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", expression)
+    if group:
+        for choice in group[1].split("|") + [""] * bool(group[2]):
+            yield from examples(expression[:group.start()] + choice + expression[group.end():])
+    else:
+        for text in re.sub(r"\[(.)[^]]*\]", r"\1", expression).split("|"):
+            yield from {re.sub(r"(.)\?", r"\1", text), re.sub(r".\?", "", text)}
+
+
+def test_every_example_of_a_rule_passes_its_keywords():
+    keywords = {}
+    for label, keyword, expression, *_ in licenses.license_rules():
+        keywords.setdefault((label, expression), []).append(keyword)
+    missed = {(label, text) for (label, expression), words in keywords.items() for text in examples(expression)
+              if not any(word in text for word in words) or not any(word in f" {text} " for word in licenses.KEYWORDS)}
+    assert not missed
+
+
+def test_other_names_of_a_license_count_alone(spark):
+    texts = ["Released under the Expat license", "Creative Commons Zero", "Responsible AI License", "released under MIT"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    found = [{d.label for d in row.licenses} for row in rows.orderBy("doc_id").collect()]
+    assert found == [{"mit"}, {"cc0-1"}, {"openrail"}, {"mit"}]
+
+
 def test_only_large_buckets_split(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x" * 100).alias("text"))
     found = shards.assign_shards(docs, 20_000, ["doc_id"])
