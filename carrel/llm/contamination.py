@@ -6,7 +6,9 @@ stands in a document is a leak even if the numbers or names were exchanged, as
 long as they were exchanged consistently: one value for each value of the item.
 
 Template windows of both sides are matched by hash.  Each match proposes an
-alignment of an item with a document, which is then compared word by word.
+alignment of an item with a document, which is then compared word by word.  Where no
+alignment holds enough of an item, words were added or left out: then the stretches
+that agree are joined, in order, and judged together.
 
 Null texts have no words.  Items shorter than a window are too short to be told
 from everyday text and match nothing; repeated items are reported one by one.
@@ -15,16 +17,19 @@ from everyday text and match nothing; repeated items are reported one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.textblocks import text_blocks, text_bytes, window_hashes, word_hashes, word_spans
+from carrel.llm.textblocks import IS_SPACE, mix, text_blocks, text_bytes, window_hashes, word_hashes, word_spans
 
 WINDOW = 8  # words
 MIN_WORDS = 3  # words in a window that are no placeholders
+MIN_STRETCH = 4  # words in a row that count where words were added or left out
 MIN_SHARE = 0.5  # of an item's template that a document must hold
 MIN_VERBATIM = 0.8  # of an item's words, where placeholders are inconsistent
 
@@ -91,8 +96,9 @@ def _leaks_of(docs: DataFrame, items: pa.Table) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, LEAK)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words and plain words of all texts, and where each text's begin."""
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words and plain words of all texts, where each text's begin, and their
+    numbers before the words of a name were put together."""
     digit = DIGIT[data]
     between = np.zeros(len(data), dtype=bool)  # a point or comma inside a number
     between[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
@@ -107,7 +113,21 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         words[CAPITAL[data[starts]] & ~CAPITAL[second] & ~np.isin(plain, _hashes(OPENERS))] = NAME
         words[np.isin(plain, _hashes(UNITS))] = UNIT
         words[digit[starts] & (others == 0)] = NUMBER
-    return words, plain, bounds
+    return _whole_names(words, plain, bounds, np.cumsum(outside & ~IS_SPACE[data])[starts])
+
+
+def _whole_names(words: np.ndarray, plain: np.ndarray, bounds: np.ndarray,
+                 signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Make one word of names with only blanks between them; `signs` counts the other
+    signs before each word."""
+    goes_on = np.zeros(len(words) + 1, dtype=bool)
+    goes_on[1:-1] = (words[1:] == NAME) & (words[:-1] == NAME) & (signs[1:] == signs[:-1])
+    goes_on[bounds] = False
+    number = np.flatnonzero(~goes_on[:-1])
+    if len(number) < len(words):
+        place = np.arange(len(words)) - np.repeat(number, np.diff(number, append=len(words)))
+        plain = np.add.reduceat(np.where(place > 0, mix(plain + place.astype(np.uint64)), plain), number)
+    return words[number], plain, np.searchsorted(number, bounds), number
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -138,13 +158,13 @@ class ItemWindows:
         items = items.combine_chunks()
         texts = items.column("text").combine_chunks() if items.num_rows else pa.array([], pa.string())
         self.ids = items.column("item_id").to_pylist()
-        self.words, self.plain, self.bounds = templates(*text_bytes(texts))
+        self.words, self.plain, self.bounds, _ = templates(*text_bytes(texts))
         hashes, first = _windows(self.words, self.bounds)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.first = hashes[order], first[order]
 
     def search(self, doc_ids: list[int], data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
-        words, plain, bounds = templates(data, offsets)
+        words, plain, bounds, number = templates(data, offsets)
         hashes, first = _windows(words, bounds)
         low = np.searchsorted(self.hashes, hashes)
         hit = low < len(self.hashes)
@@ -158,24 +178,54 @@ class ItemWindows:
         # The item's first word would be this word of the block.
         begin = first - (place - self.bounds[item])
         rows = []
-        for i, d, at in np.unique(np.stack([item, doc, begin], axis=1), axis=0).tolist():
-            share, changed, leaked = self._compare(i, words, plain, at, bounds[d], bounds[d + 1])
-            if leaked:
-                rows.append((doc_ids[d], self.ids[i], at - int(bounds[d]), share, changed))
+        found = np.unique(np.stack([item, doc, begin], axis=1), axis=0).tolist()
+        for (i, d), places in groupby(found, key=lambda row: (row[0], row[1])):
+            places = [at for _, _, at in places]
+            low, high = int(bounds[d]), int(bounds[d + 1])
+            results = [(at, *self._compare(i, words, plain, *self._side_by_side(i, at, low, high))) for at in places]
+            if not any(leaked for *_, leaked in results):
+                results = [(at, *self._compare(i, words, plain, mine, theirs))
+                           for at, mine, theirs in self._joined(i, words, places, low, high)]
+            for at, share, changed, leaked in results:
+                if leaked:
+                    first = int(number[at] - number[low]) if at >= low else at - low
+                    rows.append((doc_ids[d], self.ids[i], first, share, changed))
         return rows
 
-    def _compare(self, item: int, words: np.ndarray, plain: np.ndarray, at: int, low: int,
-                 high: int) -> tuple[float, int, bool]:
-        """How an item agrees with the document's words from `at` on: the share of
-        its template, the number of changed placeholders, and whether it leaked."""
+    def _side_by_side(self, item: int, at: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the item and of the document if the item starts at `at`."""
         begin, end = self.bounds[item], self.bounds[item + 1]
-        skipped, length = max(0, low - at), min(end - begin, high - at)
-        mine, theirs = slice(begin + skipped, begin + length), slice(at + skipped, at + length)
+        nth = np.arange(max(0, low - at), min(end - begin, high - at))
+        return begin + nth, at + nth
+
+    def _joined(self, item: int, words: np.ndarray, places: list[int], low: int,
+                high: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The stretches that agree around neighbouring places, in order: the first
+        one's place, and the words of the item and of the document."""
+        begin, end = int(self.bounds[item]), int(self.bounds[item + 1])
+        size = end - begin
+        matcher = SequenceMatcher(None, autojunk=False)
+        matcher.set_seq2(self.words[begin:end].tolist())
+        breaks = [0, *[k for k in range(1, len(places)) if places[k] - places[k - 1] >= size], len(places)]
+        for k, after in zip(breaks, breaks[1:]):
+            first = max(low, places[k] - size // 2)
+            matcher.set_seq1(words[first:min(high, places[after - 1] + size + size // 2)].tolist())
+            blocks = [b for b in matcher.get_matching_blocks() if b.size >= MIN_STRETCH]
+            if sum(b.size for b in blocks) >= MIN_SHARE * size:
+                yield (first + blocks[0].a - blocks[0].b,
+                       np.concatenate([begin + b.b + np.arange(b.size) for b in blocks]),
+                       np.concatenate([first + b.a + np.arange(b.size) for b in blocks]))
+
+    def _compare(self, item: int, words: np.ndarray, plain: np.ndarray, mine: np.ndarray,
+                 theirs: np.ndarray) -> tuple[float, int, bool]:
+        """How words of an item agree with those of a document: the share of its
+        template, the number of changed placeholders, and whether it leaked."""
+        size = self.bounds[item + 1] - self.bounds[item]
         same = self.words[mine] == words[theirs]
         verbatim = self.plain[mine] == plain[theirs]
         slots = same & (words[theirs] <= UNIT)
         pairs = np.unique(np.stack([self.plain[mine][slots], plain[theirs][slots]], axis=1), axis=0)
         consistent = len(np.unique(pairs[:, 0])) == len(pairs)
-        share = float(same.sum() / (end - begin))
-        leaked = share >= MIN_SHARE if consistent else verbatim.sum() >= MIN_VERBATIM * (end - begin)
+        share = float(same.sum() / size)
+        leaked = share >= MIN_SHARE if consistent else verbatim.sum() >= MIN_VERBATIM * size
         return share, int((slots & ~verbatim).sum()), bool(leaked)

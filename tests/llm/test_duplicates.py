@@ -96,6 +96,17 @@ def test_changed_numbers_and_names_are_still_a_leak(spark):
     assert found.keys() == {0, 1, 2} and found[0] == 0 and found[1] == 3
 
 
+def test_added_words_and_longer_names_are_still_a_leak(spark):
+    # A made-up benchmark question with words added, and with a name of two words.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(45)]
+    story = "Then Alice walks to the old market, where Alice sells 3 eggs, and so Alice goes home with Alice's brother"
+    texts = [" ".join([*words[:15], "extra", *words[15:30], "extra", *words[30:]]), story.replace("Alice", "Mary Ann"),
+             " ".join(words[:15] + ["other"] * 30)]
+    items = spark.createDataFrame([(0, " ".join(words)), (1, story)], "item_id long, text string")
+    found = contamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), SCHEMA), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.share) for r in found} == {(0, 0, 0, 1.0), (1, 1, 0, 1.0)}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies.near_copy_groups(none).count() == repeats.remove_repeats(none).count() == 0
