@@ -10,8 +10,12 @@ alignment of an item with a document, which is then compared word by word.  Wher
 alignment holds enough of an item, words were added or left out: then the stretches
 that agree are joined, in order, and judged together.
 
-Null texts have no words.  Items shorter than a window are too short to be told
-from everyday text and match nothing; repeated items are reported one by one.
+Items without a usable window (short ones, lists of names, arithmetic) are found where
+all their words stand as they are; those of one or two words, which everyday text is
+full of, only where they are the whole document.  In scripts without blanks each
+character is a word.
+
+Null texts have no words.  Repeated items are reported one by one.
 """
 
 from __future__ import annotations
@@ -56,6 +60,12 @@ LETTER[0x61:0x7B] = LETTER[0x80:] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
+# Code points of scripts without blanks, and of their punctuation.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x9FFF), (0xF900, 0xFAFF), (0xFF10, 0xFF9F),
+            (0x20000, 0x3FFFF))
+SIGNS = ((0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40),
+         (0xFF5B, 0xFF65))
+
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 LEAK = "doc_id long, item_id long, first_word long, share double, n_changed long"
@@ -96,14 +106,18 @@ def _leaks_of(docs: DataFrame, items: pa.Table) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, LEAK)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words and plain words of all texts, where each text's begin, and their
-    numbers before the words of a name were put together."""
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Template words and plain words of all texts, where each text's begin, their
+    numbers before the words of a name were put together, and the plain words then."""
     digit = DIGIT[data]
     between = np.zeros(len(data), dtype=bool)  # a point or comma inside a number
     between[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
     outside = ~(digit | LETTER[data] | between)
+    extra = _characters(data, outside)
     starts, bounds = word_spans(outside, offsets)
+    if len(extra):
+        starts = np.union1d(starts, extra)
+        bounds = np.searchsorted(starts, offsets)
     plain = word_hashes(LOWER[data], outside, starts)
     words = plain.copy()
     if len(starts):
@@ -116,18 +130,36 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return _whole_names(words, plain, bounds, np.cumsum(outside & ~IS_SPACE[data])[starts])
 
 
+def _characters(data: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """Where words begin at or after characters of scripts without blanks.  The
+    punctuation of these scripts is marked as outside of words."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second, third = (data[at + k].astype(np.int64) for k in range(3))
+    code = ((lead & 15) << 12) | ((second & 63) << 6) | (third & 63)
+    wide = lead >= 0xF0
+    code[wide] = (((lead & 7) << 18) | ((second & 63) << 12) | ((third & 63) << 6))[wide]
+    sign, single = (np.logical_or.reduce([(code >= low) & (code <= high) for low, high in ranges])
+                    for ranges in (SIGNS, UNSPACED))
+    for k in range(3):
+        outside[at[sign] + k] = True
+    single &= ~sign
+    after = at[single] + 3 + wide[single]
+    after = after[after < len(data)]
+    return np.concatenate([at[single], after[~outside[after]]])
+
+
 def _whole_names(words: np.ndarray, plain: np.ndarray, bounds: np.ndarray,
-                 signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                 signs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Make one word of names with only blanks between them; `signs` counts the other
     signs before each word."""
     goes_on = np.zeros(len(words) + 1, dtype=bool)
     goes_on[1:-1] = (words[1:] == NAME) & (words[:-1] == NAME) & (signs[1:] == signs[:-1])
     goes_on[bounds] = False
-    number = np.flatnonzero(~goes_on[:-1])
+    number, each = np.flatnonzero(~goes_on[:-1]), plain
     if len(number) < len(words):
         place = np.arange(len(words)) - np.repeat(number, np.diff(number, append=len(words)))
         plain = np.add.reduceat(np.where(place > 0, mix(plain + place.astype(np.uint64)), plain), number)
-    return words[number], plain, np.searchsorted(number, bounds), number
+    return words[number], plain, np.searchsorted(number, bounds), number, each
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -151,6 +183,17 @@ def _windows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[first], first
 
 
+def _equal(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal hashes, as places in `hashes` and in the sorted `known`."""
+    low = np.searchsorted(known, hashes)
+    hit = low < len(known)
+    hit[hit] = known[low[hit]] == hashes[hit]
+    low = low[hit]
+    count = np.searchsorted(known, hashes[hit], side="right") - low
+    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(np.flatnonzero(hit), count), entry
+
+
 class ItemWindows:
     """The template windows of a block of items, sorted by hash."""
 
@@ -158,26 +201,31 @@ class ItemWindows:
         items = items.combine_chunks()
         texts = items.column("text").combine_chunks() if items.num_rows else pa.array([], pa.string())
         self.ids = items.column("item_id").to_pylist()
-        self.words, self.plain, self.bounds, _ = templates(*text_bytes(texts))
+        self.words, self.plain, self.bounds, number, self.each = templates(*text_bytes(texts))
         hashes, first = _windows(self.words, self.bounds)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.first = hashes[order], first[order]
+        # Items without a window: by the hash of their first words, for each number of these.
+        self.begins = np.append(number, len(self.each))[self.bounds]
+        sizes = np.diff(self.begins)
+        sizes[np.searchsorted(self.bounds, first, side="right") - 1] = 0
+        self.whole = []
+        for width in np.unique(np.minimum(sizes[sizes > 0], WINDOW)).tolist():
+            item = np.flatnonzero(np.minimum(sizes, WINDOW) == width)
+            hashes = window_hashes(self.each, width)[self.begins[item]]
+            order = np.argsort(hashes, kind="stable")
+            self.whole.append((width, hashes[order], item[order]))
 
     def search(self, doc_ids: list[int], data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
-        words, plain, bounds, number = templates(data, offsets)
+        words, plain, bounds, number, each = templates(data, offsets)
         hashes, first = _windows(words, bounds)
-        low = np.searchsorted(self.hashes, hashes)
-        hit = low < len(self.hashes)
-        hit[hit] = self.hashes[low[hit]] == hashes[hit]
-        low, first = low[hit], first[hit]
-        count = np.searchsorted(self.hashes, hashes[hit], side="right") - low
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        place, first = self.first[entry], np.repeat(first, count)
+        hit, entry = _equal(self.hashes, hashes)
+        place, first = self.first[entry], first[hit]
         item = np.searchsorted(self.bounds, place, side="right") - 1
         doc = np.searchsorted(bounds, first, side="right") - 1
         # The item's first word would be this word of the block.
         begin = first - (place - self.bounds[item])
-        rows = []
+        rows = self._whole_items(doc_ids, each, np.append(number, len(each))[bounds])
         found = np.unique(np.stack([item, doc, begin], axis=1), axis=0).tolist()
         for (i, d), places in groupby(found, key=lambda row: (row[0], row[1])):
             places = [at for _, _, at in places]
@@ -192,6 +240,20 @@ class ItemWindows:
                     rows.append((doc_ids[d], self.ids[i], first, share, changed))
         return rows
 
+    def _whole_items(self, doc_ids: list[int], each: np.ndarray, bounds: np.ndarray) -> list[tuple]:
+        """Items without a window, where all their words stand in a document."""
+        rows = []
+        for width, hashes, items in self.whole:
+            at, entry = _equal(hashes, window_hashes(each, width))
+            item = items[entry]
+            size, doc = self.begins[item + 1] - self.begins[item], np.searchsorted(bounds, at, side="right") - 1
+            inside = (at + size <= bounds[doc + 1]) & ((size >= MIN_WORDS) | (size == bounds[doc + 1] - bounds[doc]))
+            for i, d, first, n in zip(*(values[inside].tolist() for values in (item, doc, at, size))):
+                begin = self.begins[i]
+                if n <= WINDOW or np.array_equal(self.each[begin:begin + n], each[first:first + n]):
+                    rows.append((doc_ids[d], self.ids[i], first - int(bounds[d]), 1.0, 0))
+        return rows
+
     def _side_by_side(self, item: int, at: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
         """Words of the item and of the document if the item starts at `at`."""
         begin, end = self.bounds[item], self.bounds[item + 1]

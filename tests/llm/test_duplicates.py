@@ -107,6 +107,17 @@ def test_added_words_and_longer_names_are_still_a_leak(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.share) for r in found} == {(0, 0, 0, 1.0), (1, 1, 0, 1.0)}
 
 
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    # Made-up benchmark items, each inside a text of its own.
+    items = ["What is the capital of France?", "12 + 30 = 42", "Alice Bob Carol Dave Erin Frank Grace Heidi Ivan",
+             "小明有三个苹果，又买了五个，一共有几个？", "東京はどこ？", "Yes", None]
+    texts = [f"Then we asked: {item} Nobody knew." for item in items[:3]]
+    texts += [f"问题：{item}答案在后面。" for item in items[3:5]] + ["yes!", "Yes, we know the capital of Spain."]
+    found = contamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), SCHEMA),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(6)]
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies.near_copy_groups(none).count() == repeats.remove_repeats(none).count() == 0
