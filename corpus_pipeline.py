@@ -37,9 +37,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contamination.find_leaks(docs, jobs.read_texts(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Rows without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text"))
+    leaks = contamination.find_leaks(
+        docs.select(key.alias("doc_id"), "text"), jobs.read_texts(spark, base_dir, "benchmark"))
+    leaking = leaks.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(leaking, "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

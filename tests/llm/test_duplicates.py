@@ -118,6 +118,13 @@ def test_short_items_and_scripts_without_blanks_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(6)]
 
 
+def test_leaking_rows_without_an_id_go_alone(spark, small_dir):
+    item = corpus_pipeline.jobs.read_texts(spark, small_dir, "benchmark").first().text
+    rows = [(None, item), (None, "A text of its own."), (None, None), (1, item), (2, "Another text.")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), small_dir).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[2], rows[4]}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies.near_copy_groups(none).count() == repeats.remove_repeats(none).count() == 0
