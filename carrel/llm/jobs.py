@@ -20,12 +20,14 @@ from carrel.llm import (
     shards,
     token_counts,
     token_files,
+    toxicity,
 )
 from carrel.session import work_path
 from carrel.sources.tables import table_path
 
 SHARD_BYTES = 64 << 20
 SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.7
 
 
 def read_texts(spark: SparkSession, base_dir: str, table: str = "documents") -> DataFrame:
@@ -124,3 +126,18 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return repeats.remove_repeats(read_texts(spark, base_dir).select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity score of every document.
+
+    The lexicon learns from the labels of two thirds of the documents, by a hash of their
+    ids; the others are held out, so that its scores can be judged on them.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    labels = read_texts(spark, base_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lexicon = toxicity.learn_lexicon(docs.join(labels, "doc_id"))
+    return toxicity.score_texts(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "n_toxic_words")
