@@ -137,7 +137,7 @@ def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_texts(spark, base_dir).select("doc_id", "text")
     labels = read_texts(spark, base_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = toxicity.learn_lexicon(docs.join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, labels)
     return toxicity.score_texts(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "n_toxic_words")

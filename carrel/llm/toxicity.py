@@ -104,25 +104,28 @@ def weigh(matcher: ahocorasick.Automaton, text: str) -> tuple[float, int]:
     return sum(hits) / math.log(folded.count(" ") + 10), len(hits)
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn from rows (doc_id, text, toxic 0 or 1).
+def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Learn from documents (doc_id, text) and their labels (doc_id, toxic 0 or 1).
 
     Rows without an id, text or label are left out.  Without any labelled text the
     insults alone decide.
     """
-    spark = labelled.sparkSession
-    known = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna()
+    spark = docs.sparkSession
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     n_known = known.count()
     if n_known > MAX_LABELLED:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(MAX_LABELLED / n_known * (1 << 30)))
     path = work_path(spark, "labelled-texts")
-    known.select("text", "toxic").write.parquet(path)
+    # Both broadcasts hold about MAX_LABELLED small rows at most.
+    docs.select("doc_id", "text").dropna().join(F.broadcast(known), "doc_id").select(
+        "doc_id", "text", "toxic", F.xxhash64("text").alias("text_key")).write.parquet(path)
     known = spark.read.parquet(path)
     # A text that many rows repeat is one piece of evidence.
-    texts = known.dropDuplicates()
+    once = known.groupBy("text_key", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    texts = known.join(F.broadcast(once), "doc_id", "left_semi")
     n_toxic, n_clean = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     insults = sorted({_folded_word(word) for word in INSULTS})
-    counts = texts.mapInArrow(_distinct_words, "word string, toxic int").groupBy("word").agg(
+    counts = texts.select("text", "toxic").mapInArrow(_distinct_words, "word string, toxic int").groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
     insult = F.col("word").isin(insults)
     in_toxic = F.col("in_toxic") + F.when(insult, PRIOR_TEXTS).otherwise(0)
@@ -131,7 +134,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         insult | ((F.col("in_toxic") >= MIN_TOXIC_TEXTS) & (F.col("weight") >= MIN_WEIGHT)))
     strongest = learned.orderBy(~insult, F.desc(F.col("weight") * F.col("in_toxic")), "word").limit(MAX_WORDS)
     weights = dict.fromkeys(insults, UNSEEN_WEIGHT) | {r.word: max(r.weight, 0.0) for r in strongest.collect()}
-    sums = known.mapInArrow(_weigher(weights), "amount double, toxic int").toArrow()
+    sums = known.select("text", "toxic").mapInArrow(_weigher(weights), "amount double, toxic int").toArrow()
     return Lexicon(weights, *_fit_line(sums["amount"].to_numpy(), sums["toxic"].to_numpy()))
 
 

@@ -12,7 +12,8 @@ HARMLESS = ["The clown fish hides", "Put it into the trash cans.", "Idiot-proof
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
-    return toxicity.learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    return toxicity.learn_lexicon(none, none)
 
 
 def test_substituted_letters_are_read_and_exceptions_are_harmless(spark, lexicon):
@@ -34,7 +35,8 @@ def test_longer_texts_need_more_insults(spark, lexicon):
 def test_words_are_learned_from_labels(spark):
     rows = [(i, f"grumbel {i} and more", 1) for i in range(20)] + [(100 + i, f"and more {i}", 0) for i in range(60)]
     rows += [(None, "and more", 1), (5, None, 1), (6, "and more", None)]
-    learned = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    given = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    learned = toxicity.learn_lexicon(given.drop("toxic"), given)
     assert "grumbei" in learned.weights and not {"and", "more"} & set(learned.weights)
 
 
