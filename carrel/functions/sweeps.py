@@ -44,3 +44,14 @@ def chunked_running_sum(
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before_w), F.lit(0))).drop("_total")
     joined = local.join(offsets, [*keys, "_chunk"])
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop("_chunk", "_local", "_offset")
+
+
+def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """The union of each key's half-open intervals as disjoint ones: keys, start, end.
+    Intervals that touch become one."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col(start) <= reach, 0).otherwise(1)
+    marked = df.select(*keys, start, end, opens.alias("_opens"))
+    numbered = marked.withColumn("_island", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_island").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_island")

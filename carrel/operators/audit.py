@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.time import utc_date
+from carrel.functions.sweeps import chunked_running_sum
+from carrel.functions.time import micros, utc_date
 from carrel.operators.relational import top_n
 
 AUDIT_COLUMNS = ["id", "username", "action_type", "resource_type", "description", "success", "timestamp"]
@@ -66,3 +67,28 @@ def derive_audit(events: DataFrame, users: DataFrame) -> DataFrame:
         F.lit(True).alias("success"),
         F.col("event_time").alias("timestamp"),
     )
+
+
+def suspicious_logins(audit: DataFrame, least_failures: int = 3) -> DataFrame:
+    """Successful logins directly after at least so many failed ones of the same account.
+
+    A series is the failed logins between two successful ones, however long it took.  Its
+    number is the count of successful logins before it; that running count is made day by
+    day, so an account that logs in all the time is spread over many tasks.
+    """
+    logins = audit.where("action_type = 'LOGIN' and timestamp is not null and success is not null").select(
+        "id", "username", "client_ip", "timestamp", F.col("success").cast("int").alias("worked"), micros("timestamp").alias("at"))
+    counted = chunked_running_sum(logins, ["username"], "at", [F.col("id")], "worked", "so_far")
+    failed = F.col("worked") == 0
+    # First by address, so that the success can be compared with the addresses of its series.
+    by_address = counted.groupBy("username", (F.col("so_far") - F.col("worked")).alias("series"), "client_ip").agg(
+        F.count_if(failed).alias("failures"), F.min(F.when(failed, F.col("timestamp"))).alias("first_failure_at"),
+        F.max(F.when(~failed, F.struct("id", "timestamp"))).alias("login"))
+    login = F.max(F.when(F.col("login").isNotNull(), F.struct(
+        "login.id", "login.timestamp", F.when(F.col("client_ip").isNotNull(), F.col("failures") == 0).alias("new_address"))))
+    series = by_address.groupBy("username", "series").agg(
+        login.alias("login"), F.sum("failures").alias("failures"), F.min("first_failure_at").alias("first_failure_at"),
+        F.count_if((F.col("failures") > 0) & F.col("client_ip").isNotNull()).alias("addresses"))
+    return series.where(F.col("login").isNotNull() & (F.col("failures") >= least_failures)).select(
+        "login.id", "username", F.col("login.timestamp").alias("logged_in_at"), "failures", "first_failure_at", "addresses",
+        "login.new_address")

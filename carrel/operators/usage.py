@@ -19,8 +19,8 @@ from carrel.operators.bookings import active_bookings
 
 
 def known_active(bookings: DataFrame, resources: DataFrame) -> DataFrame:
-    """Active bookings of catalogued resources with the resource type."""
-    catalog = resources.select(F.col("id").alias("_rid"), "type")
+    """Active bookings of catalogued resources with the resource's type and floor."""
+    catalog = resources.select(F.col("id").alias("_rid"), "type", "floor")
     active = active_bookings(bookings).select("id", "user_id", "resource_id", "start_time", "end_time")
     return active.join(catalog, F.col("resource_id") == F.col("_rid")).drop("_rid")
 
@@ -75,21 +75,31 @@ def hourly_usage(bookings: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def daily_usage_by_type(bookings: DataFrame, resources: DataFrame) -> DataFrame:
-    """Per UTC day and resource type: bookings touching the day, their
-    distinct users, union minutes, and utilisation of the whole catalogue of
-    that type (idle resources included)."""
+GRAINS = {"hour": MICROS_PER_HOUR, "day": MICROS_PER_DAY}
+
+
+def utilisation(bookings: DataFrame, resources: DataFrame, by: str, grain: str = "day") -> DataFrame:
+    """Per UTC day or hour (`grain`) and group: bookings touching it, their distinct users,
+    union minutes, and utilisation of all resources of the group, idle ones included.
+
+    `by` is "type", "floor" or "resource_id"; resources without a value form a group.
+    """
     pieces = covered_minutes(hourly_pieces(known_active(bookings, resources)))
-    day = utc_date(F.timestamp_micros(F.col("hour_us")))
-    per_day = pieces.groupBy(day.alias("day"), "type").agg(
-        F.count_if(F.col("first_in_day")).alias("bookings"),
+    if grain == "day":
+        when, counted = utc_date(F.timestamp_micros("hour_us")), F.col("first_in_day")
+    else:
+        when, counted = F.timestamp_micros("hour_us"), F.lit(True)
+    used = pieces.groupBy(when.alias(grain), by).agg(
+        F.count_if(counted).alias("bookings"),
         F.count_distinct("user_id").alias("users"),
         to_minutes(F.sum("new_us")),
     )
-    sizes = resources.groupBy("type").agg(F.count(F.lit(1)).alias("_resources"))
-    return per_day.join(sizes, "type").select(
-        "day", "type", "bookings", "users", "occupied_minutes",
-        (F.col("occupied_minutes") / (F.lit(1440.0) * F.col("_resources"))).alias("utilisation"),
+    group = F.col("id") if by == "resource_id" else F.col(by)
+    sizes = resources.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_resources"))
+    minutes = F.lit(GRAINS[grain] / MICROS_PER_MINUTE)
+    return used.join(sizes, F.col(by).eqNullSafe(F.col("_group"))).select(
+        grain, by, "bookings", "users", "occupied_minutes",
+        (F.col("occupied_minutes") / (minutes * F.col("_resources"))).alias("utilisation"),
     )
 
 

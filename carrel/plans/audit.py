@@ -109,3 +109,20 @@ SELECT ev.event_id AS id, u.username, ev.kind AS action_type, 'BOOKING' AS resou
        true AS success, ev.event_time AS "timestamp"
 FROM ev LEFT JOIN users u ON u.id = ev.user_id
 """
+
+
+def suspicious_logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logins after three or more failed ones in a row: perhaps a guessed password."""
+    return ops.suspicious_logins(read_table(spark, base_dir, "audit_logs"))
+
+
+SUSPICIOUS_LOGINS_SQL = """
+WITH l AS (SELECT id, username, client_ip, success, "timestamp" AS t,
+    count(*) FILTER (WHERE success) OVER (PARTITION BY username ORDER BY "timestamp", id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS series
+  FROM audit_logs WHERE action_type = 'LOGIN' AND "timestamp" IS NOT NULL AND success IS NOT NULL),
+f AS (SELECT username, series, count(*) AS failures, min(t) AS first_failure_at, count(DISTINCT client_ip) AS addresses,
+    list(client_ip) AS ips FROM l WHERE NOT success GROUP BY username, series)
+SELECT l.id, l.username, l.t AS logged_in_at, failures, first_failure_at, addresses,
+  CASE WHEN l.client_ip IS NOT NULL THEN NOT coalesce(list_contains(ips, l.client_ip), false) END AS new_address
+FROM l JOIN f USING (username, series) WHERE l.success AND failures >= 3
+"""

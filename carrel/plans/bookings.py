@@ -92,7 +92,7 @@ u AS (SELECT resource_id, type, min(s) AS us, max(e) AS ue FROM g GROUP BY resou
 
 def usage_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily usage per resource type with utilisation of the whole catalogue."""
-    return usage.daily_usage_by_type(_bookings(spark, base_dir), _resources(spark, base_dir))
+    return usage.utilisation(_bookings(spark, base_dir), _resources(spark, base_dir), by="type")
 
 
 USAGE_STATISTICS_SQL = "WITH" + _UNION_SQL + """,
