@@ -43,8 +43,11 @@ def flag_text(c: Column) -> Column:
 def is_one_json_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
-    The JSON reader ignores what follows the first value.  Inside an array of one
-    object such a rest breaks the object, and its field reads as null.
+    The JSON reader ignores what follows the first value.  Inside an array of one object
+    such a rest breaks the object, and its field reads as null, unless the rest names
+    further fields; as an array by itself the text then has more than one element.
     """
     wrapped = F.concat(F.lit('[{"p": '), text, F.lit("}]"))
-    return F.coalesce(F.get(F.from_json(wrapped, "array<struct<p: string>>"), F.lit(0))["p"].isNotNull(), F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    read = F.get(F.from_json(wrapped, "array<struct<p: string>>"), F.lit(0))["p"]
+    return F.coalesce(read.isNotNull() & (F.size(alone) == 1), F.lit(False))

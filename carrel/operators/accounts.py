@@ -157,8 +157,10 @@ def removed_accounts(plan: DataFrame, users: DataFrame) -> DataFrame:
     return by_name.unionByName(by_email).distinct()
 
 
-def registration_outcomes(registrations: DataFrame, users: DataFrame) -> DataFrame:
-    accounts = users.select(F.col("username").alias("_u"), F.lit(True).alias("_exists"))
+def registration_outcomes(registrations: DataFrame, users: DataFrame, recheck: bool = True) -> DataFrame:
+    """Every request with its outcome by its HTTP answer.  With ``recheck`` an error counts as
+    recovered if the account exists afterwards."""
+    accounts = users.select(F.col("username").alias("_u"), F.lit(True).alias("_exists")).distinct()
     trimmed = registrations.withColumn("_t", strip_ws(F.col("username")))
     joined = trimmed.join(accounts, F.col("_t") == F.col("_u"), "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
@@ -166,15 +168,30 @@ def registration_outcomes(registrations: DataFrame, users: DataFrame) -> DataFra
     outcome = (
         F.when(code.isin(200, 201), F.lit("SUCCESS"))
         .when(code == 409, F.lit("ALREADY_EXISTS"))
-        .when(exists, F.lit("RECOVERED"))
+        .when(exists & F.lit(recheck), F.lit("RECOVERED"))
         .otherwise(F.lit("FAILED"))
     )
     return joined.select(
         "seq", "username", "status_code", exists.alias("exists"), outcome.alias("outcome"),
-        (outcome != F.lit("FAILED")).alias("done"), "role",
+        (outcome != F.lit("FAILED")).alias("done"), "role", "email",
     )
 
 
+def setup_outcomes(registrations: DataFrame, users: DataFrame) -> DataFrame:
+    """Per requested username: its requests, how many failed, and what the minimal setup does:
+    APPROVED (the account exists), CREATED, ALREADY_EXISTS or FAILED.  ``accepted`` is the
+    first request that registered the account."""
+    answers = registration_outcomes(registrations, users, recheck=False)
+    worked = F.col("outcome") == "SUCCESS"
+    grouped = answers.groupBy(strip_ws(F.col("username")).alias("username")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("done")).alias("failed_requests"),
+        F.bool_or("exists").alias("exists"), F.bool_or(F.col("outcome") == "ALREADY_EXISTS").alias("refused"),
+        F.min(F.when(worked, F.struct("seq", "email", "role"))).alias("accepted"))
+    outcome = (F.when(F.col("exists"), "APPROVED").when(F.col("accepted").isNotNull(), "CREATED")
+               .when(F.col("refused"), "ALREADY_EXISTS").otherwise("FAILED"))
+    return grouped.select("username", "requests", "failed_requests", outcome.alias("outcome"), "accepted")
+
+
 def outcome_tally(outcomes: DataFrame, by: list[str]) -> DataFrame:
     return outcomes.groupBy(*by).agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.sweeps import chunked_running_sum
+from carrel.functions.text import strip_ws
 from carrel.operators.relational import top_n_per_group
 
 # Trailing white space of a log line, carriage returns included.
@@ -31,6 +32,11 @@ LINE_RULES = [
 ]
 OTHER_LABEL = "other"
 
+# Labels of image build logs: a lost parent layer is a fault of the build cache.
+CACHE_FAULT = r"parent snapshot[\s\S]*does not exist"
+BUILD_ERRORS = ["error", "failed", CACHE_FAULT]
+BUILD_RULES = [("cache_fault", CACHE_FAULT), ("error", "error|failed"), ("cache_hit", "cached|using cache")]
+
 
 def any_word(words: list[str]) -> str:
     return "|".join(words)
@@ -129,8 +135,26 @@ def step_counts(steps: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("failed_steps") == 0)
 
 
+def build_retry_plan(steps: DataFrame, logs: DataFrame, step: str = "Build images") -> DataFrame:
+    """Per run with an image build: its last status, error lines, cache faults and cache hits
+    of the run's logs, whether to build again without the cache (after a failed build or a
+    cache fault), and the first four error lines of a failed build."""
+    final = latest_per_key(steps.where(F.col("step") == step).select("run_id", "seq", "status"), ["run_id"], "seq")
+    counts = classify_lines(logs.select("run_id", "line"), BUILD_RULES).groupBy("run_id").agg(
+        F.count_if(F.col("label").isin("cache_fault", "error")).alias("error_lines"),
+        F.count_if(F.col("label") == "cache_fault").alias("cache_faults"),
+        F.count_if(F.col("label") == "cache_hit").alias("cache_hits"))
+    digests = error_digest(logs, ["run_id"], any_word(BUILD_ERRORS)).select("run_id", "digest")
+    joined = final.join(counts, "run_id", "left").join(digests, "run_id", "left")
+    n = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("error_lines", "cache_faults", "cache_hits")}
+    failed = F.coalesce(F.col("status") == "FAILED", F.lit(False))
+    return joined.select(
+        "run_id", F.col("status").alias("build_status"), *[column.alias(name) for name, column in n.items()],
+        (failed | (n["cache_faults"] > 0)).alias("rebuild"), F.when(failed, F.coalesce("digest", F.lit(""))).alias("errors"))
+
+
 def is_running(state: Column) -> Column:
-    return F.lower(F.trim(state)) == "running"
+    return F.lower(strip_ws(state)) == "running"
 
 
 def readiness(elements: DataFrame, keys: list[str]) -> DataFrame:

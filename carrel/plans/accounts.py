@@ -211,7 +211,7 @@ FROM c
 def registration_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every registration attempt classified by its HTTP answer."""
     out = ops.registration_outcomes(_registrations(spark, base_dir), _users(spark, base_dir))
-    return out.drop("role")
+    return out.drop("role", "email")
 
 
 REGISTRATION_OUTCOMES_SQL = """
@@ -239,6 +239,31 @@ FROM r GROUP BY role
 """
 
 
+def minimal_account_setup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approve every requested account that exists, whatever its flags, and register the
+    others.  Writes the next accounts; the setup passes if every username is ok."""
+    users = _users(spark, base_dir)
+    path = work_path(spark, "minimal_setup")
+    write_table(ops.setup_outcomes(_registrations(spark, base_dir), users), f"{path}/outcomes")
+    outcomes = spark.read.parquet(f"{path}/outcomes")
+    approved = outcomes.where("outcome = 'APPROVED'").select("username")
+    created = outcomes.where("outcome = 'CREATED'").select("accepted.seq", "username", "accepted.email", "accepted.role")
+    kept = ops.approve(users, approved, NOW).select(*USER_COLUMNS)
+    added = ops.new_account_rows(created, largest_id(users), NOW).select(*USER_COLUMNS)
+    write_table(kept.unionByName(added), f"{path}/users")
+    return outcomes.select("username", "requests", "failed_requests", "outcome", (F.col("outcome") != "FAILED").alias("ok"))
+
+
+MINIMAL_ACCOUNT_SETUP_SQL = r"""
+SELECT username, requests, failed_requests, outcome, outcome <> 'FAILED' AS ok FROM (
+  SELECT username, count(*) AS requests, count(*) FILTER (WHERE status_code IS NULL OR status_code NOT IN (200, 201, 409)) AS failed_requests,
+    CASE WHEN username IN (SELECT username FROM users) THEN 'APPROVED' WHEN count(*) FILTER (WHERE status_code IN (200, 201)) > 0 THEN 'CREATED'
+         WHEN count(*) FILTER (WHERE status_code = 409) > 0 THEN 'ALREADY_EXISTS' ELSE 'FAILED' END AS outcome
+  FROM (SELECT regexp_replace(username, '^\s+|\s+$', '', 'g') AS username, status_code FROM registrations) GROUP BY username
+)
+"""
+
+
 def validate_registrations(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Normalise the registration requests and split them into clean rows
     (``path/clean``) and a quarantine with reasons (``path/quarantine``);

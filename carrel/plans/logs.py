@@ -251,3 +251,22 @@ READINESS_REPORT_SQL = "WITH latest AS (" + """
 r AS (SELECT run_id, snapshot_id, arr IS NOT NULL AS valid,""" + _READINESS_COLUMNS_SQL + """ FROM parsed)
 SELECT run_id, snapshot_id, valid, running, total, total > 0 AND running = total AS ready, others FROM r
 """
+
+
+def build_retry_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which setup runs must build their images again without the build cache, and why."""
+    return ops.build_retry_plan(_steps(spark, base_dir), _logs(spark, base_dir))
+
+
+BUILD_RETRY_PLAN_SQL = f"""
+WITH b AS (SELECT run_id, arg_max(status, seq) AS status FROM step_results WHERE step = 'Build images' GROUP BY run_id),
+l AS (SELECT run_id, line_no, line, regexp_matches(line, '(?is)parent snapshot.*does not exist') AS fault,
+        regexp_matches(line, '(?i)error|failed') AS error, regexp_matches(line, '(?i)cached|using cache') AS hit FROM service_logs),
+e AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY line_no) AS rn FROM l WHERE fault OR error),
+d AS (SELECT run_id, count(*) AS errors, count(*) FILTER (WHERE fault) AS faults,
+        string_agg(CASE WHEN rn <= 4 THEN {_RSTRIP_SQL} END, '; ' ORDER BY line_no) AS digest FROM e GROUP BY run_id),
+h AS (SELECT run_id, count(*) AS hits FROM l WHERE hit AND NOT fault AND NOT error GROUP BY run_id)
+SELECT b.run_id, b.status AS build_status, coalesce(errors, 0) AS error_lines, coalesce(faults, 0) AS cache_faults, coalesce(hits, 0) AS cache_hits,
+  coalesce(b.status = 'FAILED', false) OR coalesce(faults, 0) > 0 AS rebuild, CASE WHEN b.status = 'FAILED' THEN coalesce(digest, '') END AS errors
+FROM b LEFT JOIN d USING (run_id) LEFT JOIN h USING (run_id)
+"""

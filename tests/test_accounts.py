@@ -23,6 +23,7 @@ CASES = [
     (plans.outcome_tally, plans.OUTCOME_TALLY_SQL),
     (plans.validate_registrations, plans.VALIDATE_REGISTRATIONS_SQL),
     (plans.account_identity_clusters, plans.ACCOUNT_IDENTITY_CLUSTERS_SQL),
+    (plans.minimal_account_setup, plans.MINIMAL_ACCOUNT_SETUP_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (plans.ingest_status_json, plans.INGEST_STATUS_JSON_SQL),
     (plans.readiness_summary, plans.READINESS_SUMMARY_SQL),
     (plans.readiness_report, plans.READINESS_REPORT_SQL),
+    (plans.build_retry_plan, plans.BUILD_RETRY_PLAN_SQL),
 ]
 
 

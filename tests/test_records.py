@@ -62,6 +62,6 @@ def test_only_exactly_one_json_value_is_a_status(spark):
     # Made-up payloads, some broken on purpose.
     from carrel.operators.records import ingest_status_json
 
-    texts = ['[{"Name": "a", "State": "running"}]', '{"Name": "a"} {"Name": "b"}', '{"Name": "a"} junk', "[]", "", None]
+    texts = ['[{"Name": "a", "State": "running"}]', '{"Name": "a"} {"Name": "b"}', '{"Name": "a"} junk', "[]", "", None, '{"Name": "a"}, "x": 1']
     rows = ingest_status_json(spark.createDataFrame(list(enumerate(texts)), "id int, payload string")).collect()
-    assert [(r.id, r.valid) for r in rows] == [(0, True), (1, False), (2, False), (4, False), (5, False)]
+    assert [(r.id, r.valid) for r in rows] == [(0, True), (1, False), (2, False), (4, False), (5, False), (6, False)]
