@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.llm.textblocks import text_blocks
-from carrel.llm.vocabularies import broadcast_file, byte_encoder
+from carrel.llm.vocabularies import broadcast_file, byte_level_ids
 
 GROUP_DOCUMENTS = 8192
 
@@ -54,12 +54,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     content = broadcast_file(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(content.value)
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 rows = []
                 for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id))
+                    ids = np.append(byte_level_ids(content.value, text or ""), np.uint32(end_id))
                     ids = ids.astype("<u4")
                     bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):

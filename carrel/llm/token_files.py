@@ -33,6 +33,9 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 128
 BATCH_IDS = SEQUENCE * BATCH_SEQUENCES
 
+# Text encoded at once: the more, the more often a word stands in it again.
+ENCODED_BYTES = 4 << 20
+
 INDEX = "key long, file string, part int, first long, n_tokens long"
 
 
@@ -45,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         encoder = word_encoder(content.value)
         part, output = TaskContext.get().partitionId(), None
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", ENCODED_BYTES):
                 output = output or TokenWriter(f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow",
                                                encoder.tokenizer.get_vocab_size())
                 ids, offsets = encoder.encode(block.column("text"))

@@ -1,13 +1,15 @@
 """Token counts, token files and packing against the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carrel.llm import jobs, packing, token_counts, token_files
+from carrel.llm import jobs, packing, token_counts, token_files, vocabularies
 from carrel.session import work_path
 
 TEXTS = [
@@ -35,6 +37,25 @@ def test_counts_and_cuts_are_exact(docs):
         assert row.fitting_chars == len(text) or count(text[:row.fitting_chars + 1]) > 5
 
 
+def test_words_of_all_scripts_have_the_ids_of_the_library():
+    content = library("word_bpe_49k.json").to_str()
+    encoder, encode = vocabularies.WordEncoder(content), library("word_bpe_49k.json").encode
+    rng = random.Random(7)
+    letters = [chr(code) for code in range(1, 0x30000) if not 0xD800 <= code < 0xE000]
+    some = list("aeIJ.,;!?' \n-0") + ["\u0301", "\u030c", "\u09bc", "\u0130", "<|endoftext|>", "'RE"]
+    texts = ["হয়, ज़, hello, World."]
+    texts += ["".join(rng.choice(letters if i % 2 else some + [rng.choice(letters)]) for _ in range(rng.randrange(14))) for i in range(20_000)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    for number, text in enumerate(texts):
+        assert ids[offsets[number]:offsets[number + 1]].tolist() == encode(text, add_special_tokens=False).ids
+
+
+def test_a_million_blanks_in_a_row_are_encoded():
+    content = library("byte_bpe_50k.json").to_str()
+    text = "a" + " " * 1_100_000 + "b"
+    assert vocabularies.byte_level_ids(content, text).tolist() == library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
 def test_long_words_are_cut_without_counting_every_prefix():
     counter = token_counts.PrefixCounter(library("word_bpe_49k.json").to_str())
     encode = library("word_bpe_49k.json").encode
