@@ -29,12 +29,23 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
 from carrel.llm.textblocks import text_blocks
-from carrel.llm.vocabularies import REMEMBERED_WORDS, broadcast_file, byte_letters, stem_and_marks
+from carrel.llm.vocabularies import REMEMBERED_WORDS, broadcast_file, byte_letters
 
 REMEMBERED_PAIRS = 1 << 18
+MARKS = ".,;:!?*$%&#|"
 SHORT_FORM = re.compile("'(?:s|t|re|ve|m|ll|d)", re.IGNORECASE | re.ASCII)
 
 
+def stem_and_marks(word: str) -> tuple[str, str]:
+    """A word in two parts that have the same tokens apart as together: letters and the marks
+    after them are split from each other and case is ignored anyway.  Some letters fall apart
+    into a letter and a sign, which stays with the marks behind it."""
+    stem = word.rstrip(MARKS)
+    if not stem.isalpha() or not (stem.isascii() or unicodedata.normalize("NFC", stem).lower().isalpha()):
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem):]
+
+
 class PrefixCounter:
     """Token counts for a word-level tokenizer whose words end with a suffix."""
 

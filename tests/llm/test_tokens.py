@@ -68,6 +68,12 @@ def test_long_words_are_cut_without_counting_every_prefix():
         assert len(counter.totals) < 10
 
 
+def test_signs_of_letters_that_fall_apart_stay_with_the_marks():
+    counter = token_counts.PrefixCounter(library("word_bpe_49k.json").to_str())
+    for word in ("হয়,", "ज़,", "É!", "İ.", "hello,"):
+        assert counter.total(word) == len(library("word_bpe_49k.json").encode(word, add_special_tokens=False).ids)
+
+
 def test_files_give_the_ids_back_in_order(spark, docs):
     folder = work_path(spark, "test-token-files")
     token_files.write_token_files(docs, jobs.tokenizer("word_bpe_49k.json"), folder, end_id=1)
