@@ -150,7 +150,6 @@ def index_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _keys_of(shingles: np.ndarray, often: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
     size = len(shingles)
-    key = np.bitwise_xor.reduce(mix(shingles + np.uint64(size))) if size else np.uint64(0)
     rare, frequent = shingles[~often], shingles[often]
     # Linked sets lack at most a fifth of this set, and differ in a quarter in all.
     own, both = size // 5, size // 4
@@ -161,7 +160,14 @@ def _keys_of(shingles: np.ndarray, often: np.ndarray) -> tuple[int, int, np.ndar
         # only the other has breaks one; one pair more must remain.
         length = 2 + own + both - 2 * len(rare) + 2 * min(EVIDENCE - 1, len(rare))
         pairs = window_hashes(frequent[:max(length, 2)], 2)
-    return int(key.view(np.int64)), len(rare), rare[:own + EVIDENCE], pairs
+    return _set_key(shingles), len(rare), rare[:own + EVIDENCE], pairs
+
+
+def _set_key(shingles: np.ndarray) -> int:
+    """The same number for equal sets."""
+    if not len(shingles):
+        return 0
+    return int(np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))).view(np.int64))
 
 
 def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
@@ -172,33 +178,45 @@ def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
 def _shared_keys(documents: DataFrame) -> DataFrame:
     """Index keys of more than one set: (key, combined, set_key, n_shingles, n_rare, edits).
 
-    `edits` are shingles that a partner found by a combined key surely lacks.
+    `edits` are shingles that a partner found by a combined key surely lacks.  Most keys
+    belong to one set alone, so keys are moved once, with nothing but their set, and the
+    sets' sizes are added to those that are left.
     """
-    edits = F.greatest(F.col("n_rare") - (EVIDENCE - 1), F.lit(0))
-    single = documents.select(F.explode("rare").alias("key"), F.lit(False).alias("combined"), "set_key", "n_shingles",
-                              "n_rare", F.lit(0).cast("long").alias("edits"))
-    combined = documents.select(F.explode("frequent").alias("key"), F.lit(True).alias("combined"), "set_key",
-                                "n_shingles", "n_rare", edits.alias("edits"))
-    keys = single.unionByName(combined)
+    # The last bit tells combined keys from single ones.
+    single = documents.select(F.explode("rare").alias("key"), "set_key").withColumn("key", F.col("key").bitwiseAND(F.lit(-2)))
+    combined = documents.select(F.explode("frequent").alias("key"), "set_key").withColumn("key", F.col("key").bitwiseOR(F.lit(1)))
+    keys = single.unionByName(combined).repartition("key")
     shared = keys.groupBy("key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-    return keys.join(shared.where("low < high").select("key"), "key").distinct()
+    # Grouping, join and distinct all work on the partitions by key that exist already.
+    left = keys.join(shared.where("low < high").select("key"), "key").distinct()
+    sizes = documents.select("set_key", "n_shingles", "n_rare").distinct()
+    edits = F.greatest(F.col("n_rare") - (EVIDENCE - 1), F.lit(0))
+    is_combined = F.col("key").bitwiseAND(F.lit(1)) == 1
+    return left.join(sizes, "set_key").select(
+        "key", is_combined.alias("combined"), "set_key", "n_shingles", "n_rare",
+        F.when(is_combined, edits).otherwise(0).cast("long").alias("edits"))
 
 
 def _sets_of(docs: DataFrame, documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole sets of all nodes that may be in a candidate pair."""
+    """The whole sets of all nodes that may be in a candidate pair.
+
+    Texts are found by their document's id.  As rows may share an id or have none, each
+    text's set key is derived from it again.
+    """
     evidence = keys.groupBy("set_key").agg(F.count("*").alias("n_keys"), F.max("combined").alias("combined"),
                                            F.first("n_shingles").alias("n"))
     nodes = evidence.where((F.col("n_keys") >= EVIDENCE) | F.col("combined") | (F.col("n") < SMALL_SET))
-    chosen = documents.join(nodes, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = documents.join(nodes, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("id")).select("id").distinct()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 shingles, offsets = shingle_sets(block.column("text"))
                 rows = [shingles[low:high] for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([block.column("set_key"), _lists(rows)], names=["set_key", "shingles"])
+                set_keys = pa.array([_set_key(row) for row in rows], pa.int64())
+                yield pa.RecordBatch.from_arrays([set_keys, _lists(rows)], names=["set_key", "shingles"])
 
-    texts = docs.join(chosen, "doc_id").select("set_key", "text")
+    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     return texts.mapInArrow(build, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
 
 

@@ -53,6 +53,15 @@ def test_many_variants_of_one_text_match_all_pairs(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(docs)
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    other = [f"v{i}" for i in range(60)]
+    rows = [(7, " ".join(words)), (7, " ".join(other)), (3, " ".join(other[:-1])), (None, " ".join(words[1:])), (None, "alone")]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.n_shingles, r.doc_id, r.component_id) for r in found if r.doc_id) == [(55, 3, 3), (56, 7, 3), (56, 7, 7)]
+    assert sorted(((r.n_shingles, r.component_id) for r in found if r.doc_id is None), key=str) == [(1, None), (55, 7)]
+
+
 def without_repeats(docs):
     first, kept = {}, {}
     for i in sorted(docs):
