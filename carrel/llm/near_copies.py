@@ -198,26 +198,35 @@ def _shared_keys(documents: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole sets of all nodes that may be in a candidate pair.
+    """The whole sets of all nodes that may be in a candidate pair, each once.
 
-    Texts are found by their document's id.  As rows may share an id or have none, each
-    text's set key is derived from it again.
+    A set's text is found by the id of one of its documents.  Where that id is null or
+    several rows have it, the texts found are told apart by their own set keys.
     """
     evidence = keys.groupBy("set_key").agg(F.count("*").alias("n_keys"), F.max("combined").alias("combined"),
                                            F.first("n_shingles").alias("n"))
     nodes = evidence.where((F.col("n_keys") >= EVIDENCE) | F.col("combined") | (F.col("n") < SMALL_SET))
-    chosen = documents.join(nodes, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("id")).select("id").distinct()
+    rows = documents.groupBy("doc_id").agg(F.count("*").alias("n_rows")).withColumnRenamed("doc_id", "id")
+    chosen = documents.join(nodes, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(
+        rows, F.col("doc_id").eqNullSafe(F.col("id"))).select(
+        "set_key", "id", (F.col("id").isNotNull() & (F.col("n_rows") == 1)).alias("alone"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 shingles, offsets = shingle_sets(block.column("text"))
-                rows = [shingles[low:high] for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                set_keys = pa.array([_set_key(row) for row in rows], pa.int64())
-                yield pa.RecordBatch.from_arrays([set_keys, _lists(rows)], names=["set_key", "shingles"])
-
-    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    return texts.mapInArrow(build, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+                sets = [shingles[low:high] for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                set_keys = pa.array([_set_key(one) for one in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([set_keys, _lists(sets)], names=["set_key", "shingles"])
+
+    schema = "set_key long, shingles array<long>"
+    found = docs.join(chosen.where("alone"), F.col("doc_id") == F.col("id"), "left_semi").select("text").mapInArrow(build, schema)
+    others = chosen.where("not alone")
+    if others.isEmpty():
+        return found
+    texts = docs.join(others.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    more = texts.mapInArrow(build, schema).join(others.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"])
+    return found.unionByName(more)
 
 
 def _may_link(a: str, b: str) -> Column:
