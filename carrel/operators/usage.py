@@ -11,6 +11,8 @@ and totals are sums of hourly unions (the hours are disjoint).
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,3 +109,32 @@ def minutes_per_resource(bookings: DataFrame, resources: DataFrame) -> DataFrame
     """(resource_id, occupied_minutes) over all time, for booked resources."""
     pieces = covered_minutes(hourly_pieces(known_active(bookings, resources)))
     return pieces.groupBy("resource_id").agg(to_minutes(F.sum("new_us")))
+
+
+def known_bookings(bookings: DataFrame, at: datetime) -> DataFrame:
+    """The bookings that occupied time as far as was known at an instant: made by then and
+    not cancelled by then, whatever happened later."""
+    instant = F.lit(at)
+    known = bookings.where((F.col("created_at") <= instant) & (F.col("cancelled_at").isNull() | (F.col("cancelled_at") > instant)))
+    return known.withColumn("cancelled_at", F.lit(None).cast("timestamp"))
+
+
+def changed_days(before: DataFrame, after: DataFrame, resources: DataFrame) -> DataFrame:
+    """(day, added, removed): UTC days whose active bookings differ between two states of the
+    bookings, with the number that only the later or only the earlier one has."""
+    touched = lambda bookings, sign: known_active(bookings, resources).select(
+        "id", "resource_id", "start_time", "end_time", F.lit(sign).alias("sign"))
+    both = touched(before, -1).unionByName(touched(after, 1))
+    changed = both.groupBy("id", "resource_id", "start_time", "end_time").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    first, last = utc_date(F.col("start_time")), utc_date(F.timestamp_micros(micros("end_time") - 1))
+    days = changed.select(F.explode(F.sequence(first, last)).alias("day"), "sign")
+    return days.groupBy("day").agg(
+        F.sum(F.greatest("sign", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("sign"), F.lit(0))).alias("removed"))
+
+
+def hourly_usage_of_days(bookings: DataFrame, resources: DataFrame, days: list[date]) -> DataFrame:
+    """The hourly usage of some days, from the bookings that touch them."""
+    first, last = utc_date(F.col("start_time")), utc_date(F.timestamp_micros(micros("end_time") - 1))
+    wanted = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    touching = active_bookings(bookings).where(F.arrays_overlap(F.sequence(first, last), wanted))
+    return hourly_usage(touching, resources).where(F.col("day").isin(days))

@@ -5,6 +5,8 @@ referential integrity."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from carrel.operators.relational import top_n_per_group, union_all
 from carrel.plans.params import AS_OF
 from carrel.plans.policies import RESOLVED_BOOKINGS_SQL
 from carrel.session import work_path
-from carrel.sources.sinks import write_table
+from carrel.sources.sinks import overwrite_partitions, replace_days, write_table
 from carrel.sources.tables import read_table
 
 TOP_RESOURCES = 10
@@ -108,11 +110,11 @@ FROM cnt JOIN occ USING (type, d) JOIN sizes USING (type)
 
 
 def build_usage_statistics(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Hourly usage per resource, written partitioned by day; every run
-    covers all bookings and replaces all days, those without bookings now included."""
+    """Hourly usage per resource, written partitioned by day.  A run replaces the days that
+    its bookings touch and leaves all others of the table as they are."""
     target = path or work_path(spark, "usage_statistics")
     hourly = usage.hourly_usage(_bookings(spark, base_dir), _resources(spark, base_dir))
-    write_table(hourly, target, partition_by=["day"])
+    overwrite_partitions(hourly.hint("rebalance", "day"), target, ["day"])
     return spark.read.parquet(target).select("resource_id", "hour", "bookings", "users", "occupied_minutes")
 
 
@@ -126,6 +128,34 @@ FROM cnt JOIN occ USING (resource_id, h)
 """
 
 
+def refresh_usage(spark: SparkSession, path: str, before: DataFrame, after: DataFrame, resources: DataFrame) -> DataFrame:
+    """Bring a usage table up to date after its bookings changed; returns the changed days
+    with their minutes before and after.  Only those days are rewritten."""
+    folder = work_path(spark, "usage_refresh")
+    write_table(usage.changed_days(before, after, resources), f"{folder}/days")
+    changed = spark.read.parquet(f"{folder}/days")
+    # One entry per calendar day: bounded by the time that bookings span.
+    days = sorted(r["day"] for r in changed.select("day").collect())
+    minutes = lambda table, name: table.where(F.col("day").isin(days)).groupBy("day").agg(F.sum("occupied_minutes").alias(name))
+    write_table(minutes(spark.read.parquet(path), "minutes_before"), f"{folder}/before")
+    write_table(usage.hourly_usage_of_days(after, resources, days), f"{folder}/usage")
+    renewed = spark.read.parquet(f"{folder}/usage")
+    replace_days(spark, path, renewed, days)
+    joined = changed.join(spark.read.parquet(f"{folder}/before"), "day", "left").join(minutes(renewed, "minutes_after"), "day", "left")
+    return joined.select("day", "added", "removed", F.coalesce("minutes_before", F.lit(0.0)).alias("minutes_before"),
+                         F.coalesce("minutes_after", F.lit(0.0)).alias("minutes_after"))
+
+
+def refresh_usage_statistics(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Build the usage table from the bookings known in mid-February, then bring it up to date
+    a week later, and report the days that this changed."""
+    target = path or work_path(spark, "usage_statistics")
+    bookings, resources = _bookings(spark, base_dir), _resources(spark, base_dir)
+    before, after = usage.known_bookings(bookings, AS_OF), usage.known_bookings(bookings, AS_OF + timedelta(days=7))
+    overwrite_partitions(usage.hourly_usage(before, resources).hint("rebalance", "day"), target, ["day"])
+    return refresh_usage(spark, target, before, after, resources)
+
+
 def top_resources_by_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per resource type, the ten resources with the most booked time."""
     resources = _resources(spark, base_dir)

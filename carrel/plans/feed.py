@@ -18,7 +18,6 @@ folder while reading it.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from carrel import schemas
 from carrel.functions.time import utc_date
 from carrel.operators.bookings import EVENT_COLUMNS, EVENT_KINDS, dedupe_events
 from carrel.session import work_path
-from carrel.sources.sinks import overwrite_partitions
+from carrel.sources.sinks import replace_days
 
 EVENTS_TABLE_SCHEMA = StructType(schemas.BOOKING_EVENTS.fields + [StructField("day", DateType())])
 
@@ -53,7 +52,9 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(path).limit(1).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
@@ -63,24 +64,7 @@ def _with_day(events: DataFrame) -> DataFrame:
 
 
 def _write_days(df: DataFrame, path: str) -> None:
-    df.repartition("day").sortWithinPartitions("day", "event_id").write.mode("overwrite").partitionBy(
-        "day"
-    ).parquet(path)
-
-
-def _clear_days(spark: SparkSession, path: str, days: list) -> None:
-    """Empty the given day partitions of the table at ``path`` (a static
-    partition overwrite with no rows), through a transient external table."""
-    name = f"carrel_events_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.BOOKING_EVENTS.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}, day date) USING parquet PARTITIONED BY (day) LOCATION '{path}'")
-    try:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.BOOKING_EVENTS.fields)
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE'{day.isoformat()}') SELECT {empty} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.hint("rebalance", "day").sortWithinPartitions("day", "event_id").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def _arrival_order(prefix: str = "") -> F.Column:
@@ -135,11 +119,7 @@ def merge_event_batch(
     staged = work_path(spark, "events_merge")
     _write_days(merged, staged)
     staged_df = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(staged)
-    kept_days = {r["day"] for r in staged_df.select("day").distinct().collect()}
-    emptied = [d for d in days if d not in kept_days]
-    overwrite_partitions(staged_df.repartition("day").sortWithinPartitions("day", "event_id"), table_path, ["day"])
-    if emptied:
-        _clear_days(spark, table_path, emptied)
+    replace_days(spark, table_path, staged_df, days)
     counts["rewritten"] = staged_df.count()
     return counts
 

@@ -7,8 +7,11 @@ exactly those days and leaves the others alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -28,6 +31,36 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: list) -> None:
+    """Replace the given days of a table partitioned by ``day`` with ``rows``, which hold
+    nothing of other days and are not read from that table; days without rows become empty.
+
+    Rows are moved together by day, and a large day is split over several tasks.
+    """
+    if not days:
+        return
+    left = {r["day"] for r in rows.select("day").distinct().collect()}
+    overwrite_partitions(rows.hint("rebalance", "day"), path, ["day"])
+    clear_days(spark, path, StructType([f for f in rows.schema if f.name != "day"]), [day for day in days if day not in left])
+
+
+def clear_days(spark: SparkSession, path: str, schema: StructType, days: list) -> None:
+    """Empty the given day partitions of the table at ``path`` (a static partition overwrite
+    with no rows), through a transient external table."""
+    if not days:
+        return
+    name = f"carrel_days_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}, day {DateType().simpleString()}) USING parquet PARTITIONED BY (day) LOCATION '{path}'")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE'{day.isoformat()}') SELECT {empty} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one text line per row (headerless)."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)

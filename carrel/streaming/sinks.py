@@ -39,7 +39,9 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(schema.fields + [StructField("batch_id", LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -1,9 +1,12 @@
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from carrel.operators import usage
 from carrel.plans import bookings as plans
+from carrel.sources.tables import read_table
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -121,3 +124,23 @@ def test_double_bookings_long_and_tied_intervals_match_brute_force(spark):
         if a < b and sa < eb and sb < ea
     )
     assert got == expected
+
+
+def test_refresh_rewrites_changed_days_only_and_equals_a_new_table(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "usage")
+    bookings, resources = read_table(spark, sf_dir, "bookings"), read_table(spark, sf_dir, "resources")
+    after = usage.known_bookings(bookings, plans.AS_OF + timedelta(days=7))
+    report = {r.day: r for r in plans.refresh_usage_statistics(spark, sf_dir, path).collect()}
+    table = lambda: {(r.resource_id, r.hour): (r.day, r.bookings, r.users, round(r.occupied_minutes, 6)) for r in spark.read.parquet(path).collect()}
+    new = {(r.resource_id, r.hour): (r.day, r.bookings, r.users, round(r.occupied_minutes, 6)) for r in usage.hourly_usage(after, resources).collect()}
+    assert table() == new and report
+    written = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.startswith("part-")}
+    files = written()
+    assert plans.refresh_usage(spark, path, after, after, resources).count() == 0 and written() == files
+    # Back to a state without any booking of one day, which empties that day.
+    day = min(report)
+    fewer = after.where((F.to_date("start_time") != day) & (F.to_date("end_time") != day))
+    changed = plans.refresh_usage(spark, path, after, fewer, resources).collect()
+    assert spark.read.parquet(path).where(F.col("day") == day).count() == 0
+    days = {f"day={r.day}" for r in changed}
+    assert {f for f in files if not any(d in f for d in days)} == {f for f in written() if not any(d in f for d in days)}
