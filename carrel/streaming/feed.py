@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from carrel.operators.bookings import state_column
-from carrel.streaming.sinks import append_new_keys, latest_per_key, read_log, upsert_log_writer
+from carrel.streaming.sinks import append_new_keys, batch_folder, latest_per_key, read_log, upsert_log_writer
 
 DELAY = "7 days"
 WINDOW = "1 hour"
@@ -89,9 +89,8 @@ NOTIFICATION_SCHEMA = StructType([
 
 
 def notification_rows(events: DataFrame, users: DataFrame) -> DataFrame:
-    """A notification row per event; only creates and cancels get a message,
-    and only they are notifications (see :func:`notifications_table`).  The
-    others are kept so that their event ids count as seen.  Nothing is sent."""
+    """A notification row per event; only creates and cancels get a message, and only
+    they are written.  Nothing is sent."""
     people = users.select(F.col("id").alias("user_id"), "username", "email")
     verb = F.when(F.col("kind") == "CREATE", F.lit(" created")).when(F.col("kind") == "CANCEL", F.lit(" cancelled"))
     return events.join(people, "user_id", "left").select(
@@ -123,7 +122,8 @@ def start_notifications(events, users, sink: str, checkpoint: str, trigger=None)
                 c for c in first.columns if c not in ("event_id", "ingested_at")])).alias("_f")).select(
                 "event_id", "_f.*")
             chosen = notification_rows(rows, users)
-            append_new_keys(spark, chosen, batch_id, sink, NOTIFICATION_SCHEMA, "notification_id", ["ingested_at"])
+            append_new_keys(spark, chosen, batch_id, sink, NOTIFICATION_SCHEMA, "notification_id", ["ingested_at"],
+                            wanted=F.col("kind").isin("CREATE", "CANCEL"))
         finally:
             first.unpersist()
 
@@ -134,8 +134,7 @@ def start_notifications(events, users, sink: str, checkpoint: str, trigger=None)
 
 def notifications_table(spark: SparkSession, sink: str) -> DataFrame:
     """Notifications: first arrivals of create and cancel events."""
-    rows = read_log(spark, sink, NOTIFICATION_SCHEMA).filter(F.col("kind").isin("CREATE", "CANCEL"))
-    return rows.select(*NOTIFICATION_SCHEMA.fieldNames()[:-1])
+    return read_log(spark, sink, NOTIFICATION_SCHEMA).select(*NOTIFICATION_SCHEMA.fieldNames()[:-1])
 
 
 # ---------------------------------------------------------------- booking state
@@ -184,42 +183,79 @@ def booking_state_table(spark: SparkSession, sink: str, as_of: datetime | None =
 
 # ---------------------------------------------------------------- availability
 
+INTERVAL = StructType([
+    StructField("resource_id", LongType()),
+    StructField("start_time", TimestampType()),
+    StructField("end_time", TimestampType()),
+])
+# What is remembered of a booking until it ends.  The row without a booking holds, as
+# `until`, the latest event time seen.
 RESERVATION_SCHEMA = StructType([
     StructField("booking_id", LongType()),
     StructField("created", StructType([
-        StructField("event_time", TimestampType()),
-        StructField("event_id", LongType()),
-        StructField("resource_id", LongType()),
-        StructField("start_time", TimestampType()),
-        StructField("end_time", TimestampType()),
-    ])),
+        StructField("event_time", TimestampType()), StructField("event_id", LongType()), *INTERVAL.fields])),
     StructField("cancelled", BooleanType()),
+    StructField("until", TimestampType()),
+    StructField("reserved", INTERVAL),
+    StructField("changed", BooleanType()),
 ])
+CHANGE_SCHEMA = StructType([StructField("booking_id", LongType()), StructField("reserved", INTERVAL)])
 
 
 def reservations(events: DataFrame) -> DataFrame:
-    """One row per booking: its earliest CREATE (null if none came yet) and whether a
-    CANCEL came.  Both can be merged in any order and repeatedly, so neither late nor
+    """One row per booking: its earliest CREATE (null if none came yet), whether a CANCEL came,
+    and when it ends.  All can be merged in any order and repeatedly, so neither late nor
     redelivered events need to be kept track of."""
     create = F.struct("event_time", "event_id", "resource_id", "start_time", "end_time")
     return events.groupBy("booking_id").agg(
         F.min(F.when(F.col("kind") == "CREATE", create)).alias("created"),
         F.max(F.coalesce(F.col("kind") == "CANCEL", F.lit(False))).alias("cancelled"),
+        F.max("end_time").alias("until"),
     )
 
 
+def merge_reservations(known: DataFrame, events: DataFrame) -> DataFrame:
+    """The reservations after some more events: those that have not ended by the latest event
+    time, with `changed` where the reserved interval is new, other or gone."""
+    clock = known.where("booking_id is null").select("until").union(events.select("event_time")).agg(F.max("until")).first()[0]
+    both = known.where("booking_id is not null").drop("changed").unionByName(reservations(events), allowMissingColumns=True)
+    merged = both.groupBy("booking_id").agg(
+        F.min("created").alias("created"), F.max("cancelled").alias("cancelled"), F.max("until").alias("until"),
+        F.max("reserved").alias("before")).where(F.col("until") > F.lit(clock))
+    stands = ~F.col("cancelled") & (F.col("created.end_time") > F.col("created.start_time"))
+    interval = F.when(stands, F.struct(*[F.col(f"created.{name}").alias(name) for name in INTERVAL.fieldNames()]))
+    rows = merged.withColumn("reserved", interval).withColumn("changed", ~F.col("reserved").eqNullSafe(F.col("before")))
+    seen = known.sparkSession.createDataFrame([(None, None, False, clock, None, False)], RESERVATION_SCHEMA)
+    return rows.select(*RESERVATION_SCHEMA.fieldNames()).unionByName(seen)
+
+
 def start_availability(events, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Write each micro-batch reduced to its bookings; `availability_table` merges them."""
-    write = upsert_log_writer(sink)
-    return _start(events, "append", checkpoint, trigger).foreachBatch(
-        lambda batch, batch_id: write(reservations(batch), batch_id)
-    ).start()
+    """Write the changes of reserved intervals of each micro-batch to ``sink/changes``.
+
+    The reservations that have not ended are kept in two folders by turns: a batch reads
+    those of the batch before and writes the other folder, so it can be repeated after a
+    restart, and ended bookings take no room.
+    """
+    spark = events.sparkSession
+    kept = lambda batch_id: f"{sink}/reservations/turn={batch_id % 2}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = spark.read.schema(RESERVATION_SCHEMA).parquet(kept(batch_id - 1)) if batch_id else (
+            spark.createDataFrame([], RESERVATION_SCHEMA))
+        merge_reservations(known, batch).write.mode("overwrite").parquet(kept(batch_id))
+        changes = spark.read.schema(RESERVATION_SCHEMA).parquet(kept(batch_id)).where("changed")
+        changes.select(*CHANGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(batch_folder(f"{sink}/changes", batch_id))
+
+    return _start(events, "append", checkpoint, trigger).foreachBatch(write).start()
+
+
+def availability_changes(spark: SparkSession, sink: str) -> DataFrame:
+    """(booking_id, reserved, batch_id): the interval each change leaves reserved, or null."""
+    return read_log(spark, f"{sink}/changes", CHANGE_SCHEMA)
 
 
 def availability_table(spark: SparkSession, sink: str, as_of: datetime) -> DataFrame:
-    """Reserved intervals still running after ``as_of``."""
-    merged = read_log(spark, sink, RESERVATION_SCHEMA).groupBy("booking_id").agg(
-        F.min("created").alias("created"), F.max("cancelled").alias("cancelled"))
-    return merged.select("created.resource_id", "booking_id", "created.start_time", "created.end_time", "cancelled").filter(
-        ~F.col("cancelled") & (F.col("end_time") > F.col("start_time")) & (F.col("end_time") > F.lit(as_of))
-    ).drop("cancelled")
+    """Reserved intervals still running after ``as_of``: the last change of each booking."""
+    current = latest_per_key(availability_changes(spark, sink), ["booking_id"])
+    return current.where(F.col("reserved.end_time") > F.lit(as_of)).select(
+        "reserved.resource_id", "booking_id", "reserved.start_time", "reserved.end_time")

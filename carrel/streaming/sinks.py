@@ -14,11 +14,13 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from carrel.sources.sinks import overwrite_partitions
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
@@ -59,28 +61,35 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# Ids of one folder of the index of written keys.
+KEY_BLOCK = 1_000_000
+
+
 def append_new_keys(
-    spark: SparkSession, rows: DataFrame, batch_id: int, sink: str, schema: StructType, key: str, order: list[str]
+    spark: SparkSession, rows: DataFrame, batch_id: int, sink: str, schema: StructType, key: str, order: list[str],
+    wanted: Column | None = None,
 ) -> None:
     """Append the first copy (smallest ``order`` values) of every key that no
-    earlier micro-batch wrote.
+    earlier micro-batch had; with ``wanted``, only those that meet it.
 
-    Earlier keys are looked up with a range filter on ``key`` that reaches the
-    Parquet scan; each batch folder is sorted by key so the filter skips most
-    row groups.  The batch's own folder is excluded, so a replay of the batch
-    rewrites the same rows.
+    All keys go into an index beside the table, ``<sink>-keys``, in one folder per block of
+    ids.  A batch looks up only the blocks of its own keys, so an old redelivery doesn't
+    bring the whole history back.  A batch's own keys don't count, and a repeated batch
+    replaces them, so a replay writes the same rows.
     """
     rest = [c for c in schema.fieldNames() if c != key and c not in order]
+    block = F.floor(F.col(key) / KEY_BLOCK).cast("long")
     first = (
         rows.groupBy(key)
         .agg(F.min(F.struct(*order, *rest)).alias("_f"))
         .select(key, "_f.*")
         .select(*schema.fieldNames())
     )
-    bounds = first.agg(F.min(key), F.max(key)).first()
-    if bounds[0] is not None:
-        earlier = read_log(spark, sink, schema).filter(
-            (F.col("batch_id") != batch_id) & F.col(key).between(bounds[0], bounds[1])
-        )
-        first = first.join(earlier.select(key), key, "left_anti")
-    first.sortWithinPartitions(key).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+    blocks = [r[0] for r in first.select(block).distinct().collect()]
+    index = StructType([StructField(key, LongType()), StructField("block", LongType())])
+    earlier = read_log(spark, f"{sink}-keys", index).where(F.col("block").isin(blocks) & (F.col("batch_id") != batch_id))
+    new = first.join(earlier.select(key), key, "left_anti")
+    keys = new.select(key, block.alias("block"), F.lit(batch_id).alias("batch_id"))
+    overwrite_partitions(keys, f"{sink}-keys", ["block", "batch_id"])
+    kept = new if wanted is None else new.where(wanted)
+    kept.sortWithinPartitions(key).write.mode("overwrite").parquet(batch_folder(sink, batch_id))

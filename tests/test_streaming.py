@@ -59,6 +59,24 @@ def test_availability_takes_events_however_late(spark, tmp_path):
     assert {r["booking_id"] for r in feed.availability_table(spark, sink, at(400)).collect()} == {3, 9}
 
 
+def test_only_changes_are_written_and_ended_bookings_are_forgotten(spark, tmp_path):
+    folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    start = lambda s: feed.start_availability(s, sink, ckpt)
+    batches = [
+        [(1, 1, "CREATE", 0, 10, 12), (2, 2, "CREATE", 0, 50, 52)],
+        [(2, 2, "CREATE", 0, 50, 52), (3, 3, "CREATE", 20, 60, 61), (4, 2, "CHECK_IN", 20, 50, 52)],
+        [(5, 3, "CANCEL", 21, 60, 61)],
+    ]
+    for rows in batches:
+        write_part(spark, folder, rows)
+        run(spark, folder, start)
+    changes = sorted((r.batch_id, r.booking_id, r.reserved is not None) for r in feed.availability_changes(spark, sink).collect())
+    assert changes == [(0, 1, True), (0, 2, True), (1, 3, True), (2, 3, False)]
+    # Booking 1 ended before the second batch did.
+    kept = spark.read.parquet(f"{sink}/reservations/turn=0").where("booking_id is not null")
+    assert {r.booking_id for r in kept.collect()} == {2, 3}
+
+
 def test_notifications_once_per_event_across_restart(spark, tmp_path):
     folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     # A made-up account for the test.
@@ -71,6 +89,7 @@ def test_notifications_once_per_event_across_restart(spark, tmp_path):
     rows = sorted((r["notification_id"], r["message"], r["username"]) for r in feed.notifications_table(
         spark, sink).collect())
     assert rows == [(1, "Booking 1 created", "ann"), (3, "Booking 1 cancelled", "ann")]
+    assert {r["kind"] for r in spark.read.parquet(sink).collect()} == {"CREATE", "CANCEL"}
 
 
 def test_audit_landing_quarantines_and_lands_each_id_once(spark, tmp_path):
