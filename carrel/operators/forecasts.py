@@ -117,7 +117,7 @@ def no_show_risk(resolved: DataFrame, as_of: datetime, strength: float = 20.0) -
     by_user = settled.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("past_bookings"), F.sum("miss").cast("long").alias("past_no_shows")
     )
-    upcoming = resolved.filter(live & (F.col("start_time") > at)).select(
+    upcoming = resolved.filter(live & (F.col("created_at") <= at) & (F.col("start_time") > at)).select(
         F.col("id").alias("booking_id"), "user_id", "role", "start_time", hour
     )
     scored = (

@@ -52,7 +52,7 @@ def test_demand_forecast_matches_brute_force(spark, sf_dir):
 def test_no_show_risk_matches_brute_force(spark, sf_dir):
     strength = plans.RISK_PRIOR_STRENGTH
     resolved = resolved_bookings(spark, sf_dir).select(
-        "id", "user_id", "role", "start_time", "cancelled_at", "checked_in_at", "grace_period_minutes"
+        "id", "user_id", "role", "created_at", "start_time", "cancelled_at", "checked_in_at", "grace_period_minutes"
     ).toPandas()
     as_of = pd.Timestamp(AS_OF).tz_localize(None)
     live = resolved["cancelled_at"].isna() | (resolved["cancelled_at"] > as_of)
@@ -71,7 +71,7 @@ def test_no_show_risk_matches_brute_force(spark, sf_dir):
     role_rate = {r: smooth(g["miss"].sum(), len(g), base) for r, g in settled.groupby("role")}
     hour_rate = {h: smooth(g["miss"].sum(), len(g), base) for h, g in settled.groupby("hour")}
     user = {u: (len(g), g["miss"].sum()) for u, g in settled.groupby("user_id")}
-    upcoming = resolved[live & (resolved["start_time"] > as_of)]
+    upcoming = resolved[live & (resolved["created_at"] <= as_of) & (resolved["start_time"] > as_of)]
     expected = {}
     for row in upcoming.itertuples():
         n, k = user.get(row.user_id, (0, 0))
@@ -89,13 +89,15 @@ def test_new_user_gets_role_rate(spark):
         (1, 10, "STUDENT", "2024-01-01 10:00:00", None, None, 15),
         (2, 11, "STUDENT", "2024-01-02 10:00:00", None, "2024-01-02 10:05:00", 15),
         (3, 12, "STUDENT", "2024-03-01 10:00:00", None, None, 15),
+        (4, 12, "STUDENT", "2024-03-02 10:00:00", None, None, 15),  # made after the reference instant
     ]
     df = spark.createDataFrame(
         rows, "id long, user_id long, role string, start_time string, cancelled_at string, checked_in_at string, "
               "grace_period_minutes int",
     ).selectExpr("id", "user_id", "role", "CAST(start_time AS timestamp) AS start_time",
                  "CAST(cancelled_at AS timestamp) AS cancelled_at", "CAST(checked_in_at AS timestamp) AS checked_in_at",
-                 "grace_period_minutes")
+                 "grace_period_minutes",
+                 "CASE WHEN id = 4 THEN TIMESTAMP '2024-02-20 10:00:00' ELSE TIMESTAMP '2024-01-01 09:00:00' END AS created_at")
     (row,) = ops.no_show_risk(df, AS_OF, 20.0).collect()
     assert row["booking_id"] == 3 and row["past_bookings"] == 0
     assert math.isclose(row["risk"], 0.5)
