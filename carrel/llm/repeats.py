@@ -6,11 +6,11 @@ a smaller id is removed; overlaps count, and all texts are judged as they came.
 1. Each window of `LENGTH` bytes is assigned to its anchor, the smallest hash among
    its short substrings, so equal windows have equal anchors and neighbours mostly
    share one.  Anchors found in one text only are dropped.
-2. The strings around the other anchors are gathered by anchor.  In each bucket a
-   Burrows-Wheeler ordering of these strings is expanded breadth-first: the intervals
-   of suffixes with a common prefix of n + 1 bytes follow from those of n bytes by one
-   step backward, until n is `LENGTH`.  An interval then holds all places of one
-   window, and the smallest document among them keeps it.
+2. The strings around the other anchors are gathered by anchor.  In each bucket their
+   intervals are expanded breadth-first: those of places with a longer common prefix
+   follow from the shorter ones by a Burrows-Wheeler step backward, until the prefix has
+   `LENGTH` bytes.  An interval then holds all places of one window, and the smallest
+   document among them keeps it.
 3. The removed spans meet their documents again.
 
 Equal texts count as one until the end.  Whatever a task sees twice in one block of
@@ -18,7 +18,8 @@ text is settled there, so a passage that a third of all documents have reaches a
 bucket once per block, not once per document.
 
 Null texts are empty; null ids come after all others.  Rows with the same id are the
-same document and remove nothing from each other.
+same document and remove nothing from each other.  Input columns named like a result
+are replaced; all others pass through.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.llm.textblocks import text_blocks, text_bytes, window_hashes, word_hashes
@@ -37,11 +38,19 @@ LENGTH = 50
 ANCHOR = 16  # bytes hashed for an anchor
 LAST = 2**63 - 1
 
+# Bytes by which windows are first ordered, bytes added by each extension, and the
+# lengths at which intervals of one owner are dropped.
+SEED, STEP = 8, 2
+CHECKED = (8, 12, 16, 24, 32, 40, LENGTH)
+
 # What an entry of an anchor is for: found elsewhere too, it is reported (OPEN); it is
 # known to be shared and is passed on (KNOWN); it only tells that a text has it (WITNESS).
 OPEN, KNOWN, WITNESS = 0, 1, 2
 
 ENTRY = np.dtype([("anchor", "<u4"), ("first", "<i4"), ("count", "u1"), ("kind", "u1")])
+# Bytes that one task sorts at once, on average.  The number of buckets follows from it.
+BUCKET_BYTES = 16 << 20
+
 OWNER = np.dtype([("doc", "<i8"), ("text_key", "<i8")])
 
 SPAN = "doc long, text_key long, first int, end int"
@@ -52,7 +61,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     `docs` has doc, text_key (a hash of the text) and text."""
     spark = docs.sparkSession
     folder = work_path(spark, "repeats")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Anchors take about as many bytes as the text they come from.
+    buckets = _buckets(spark, docs.agg(F.sum(F.octet_length("text"))), 1)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,19 +72,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
-                yield from _string_rows(block, 4 * buckets)
+                yield from _string_rows(block, string_buckets)
 
     anchors = docs.mapInArrow(find_anchors, "bucket int, entries binary, owners binary")
     shared = anchors.groupBy("bucket").applyInArrow(
         _shared_anchors, "doc long, text_key long, anchor long, first int, count int")
     places = shared.groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("places"))
     places.write.parquet(f"{folder}/places")
-    texts = docs.join(spark.read.parquet(f"{folder}/places"), ["doc", "text_key"])
+    places = spark.read.parquet(f"{folder}/places")
+    length = F.aggregate("places", F.lit(0).cast("long"), lambda total, place: total + place["count"] + (LENGTH - 1))
+    string_buckets = _buckets(spark, places.agg(F.sum(length)), 4)
+    texts = docs.join(places, ["doc", "text_key"])
     strings = texts.mapInArrow(
         cut_strings, "bucket int, data binary, lengths binary, firsts binary, owners binary, known boolean")
     return strings.groupBy("bucket").applyInArrow(_settle_strings, SPAN)
 
 
+def _buckets(spark: SparkSession, total: DataFrame, per_partition: int) -> int:
+    """Enough buckets for the bytes in `total`, and some for every shuffle partition."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(per_partition * partitions, (total.first()[0] or 0) // BUCKET_BYTES + 1)
+
+
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Documents with n_bytes, n_removed, n_spans and `kept`, the remaining bytes.
 
@@ -82,29 +101,30 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     is replaced by what remains.  Other columns pass through.
     """
     spark = docs.sparkSession
-    columns = docs.columns
-    keyed = docs.withColumns({
-        "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)),
-        "text_key": F.xxhash64("text"),
-    })
+    results = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
+    others = [name for name in docs.columns if name.lower() not in {*results, "text"}]
+    keyed = docs.select(
+        F.struct(*others).alias("others"), "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64("text").alias("text_key"))
     folder = work_path(spark, "repeated-spans")
     repeated_spans(keyed.select("doc", "text_key", "text")).write.parquet(f"{folder}/spans")
     copies = _later_copies(keyed.select("doc", "text_key", F.octet_length("text").alias("end")))
     spans = spark.read.parquet(f"{folder}/spans").unionByName(copies)
     spans = spans.groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
-    marked = keyed.join(spans, ["doc", "text_key"], "left").select(*columns, "spans")
+    marked = keyed.join(spans, ["doc", "text_key"], "left").select("others", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
-                yield _kept_text(block, columns, whole_characters)
+                yield _kept_text(block, whole_characters)
 
-    schema = docs.schema
-    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
+    schema = marked.drop("spans").schema
+    for name, kind in results.items():
         schema = schema.add(name, kind)
-    if whole_characters:
-        return marked.mapInArrow(cut, schema).withColumn("text", F.col("kept").cast("string"))
-    return marked.mapInArrow(cut, schema)
+    text = F.col("kept").cast("string") if whole_characters else F.col("text")
+    columns = [text.alias("text") if name.lower() == "text" else F.col("others")[name].alias(name)
+               for name in docs.columns if name.lower() not in results]
+    return marked.mapInArrow(cut, schema).select(*columns, *results)
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -201,7 +221,7 @@ def _shared_anchors(rows: pa.Table) -> pa.Table:
     order = order[entries["kind"][order] != KNOWN]
     anchor, text = entries["anchor"][order], owners["text_key"][order]
     begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(order)])
-    ends = np.append(begins[1:], len(order))
+    ends = np.append(begins, len(order))[1:]
     # A witness speaks for several texts, so even copies of its own text meet the others there.
     several = text[begins] != text[ends - 1]
     several[np.searchsorted(begins, np.flatnonzero(entries["kind"][order] == WITNESS), side="right") - 1] = True
@@ -290,72 +310,58 @@ def _settle_strings(rows: pa.Table) -> pa.Table:
 
 def _removed_runs(data: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs (string, first, end) of bytes whose windows a smaller document has."""
-    ends = np.cumsum(lengths)
-    order, begins = window_intervals(data)
-    string = np.repeat(np.arange(len(lengths)), lengths)
-    whole = ends[string] - np.arange(len(data)) >= LENGTH
-    owner = np.where(whole, docs[string], LAST)
-    smallest = np.minimum.reduceat(owner[order], begins)
-    least = np.empty(len(data), dtype=np.int64)
-    least[order] = np.repeat(smallest, np.diff(begins, append=len(data)))
-    removed = np.concatenate([[False], whole & (least < owner), [False]])
-    first, end = np.flatnonzero(removed[1:] & ~removed[:-1]), np.flatnonzero(removed[:-1] & ~removed[1:])
-    number = string[first]
-    before = ends[number] - lengths[number]
-    return number, first - before, end - before + LENGTH - 1
-
-
-def window_intervals(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the data ordered by the `LENGTH` bytes that follow, and where each
-    interval of places with the same bytes begins.
-
-    `follows` is the Burrows-Wheeler step from a place to the next one, in terms of the
-    order.  Two neighbours share n + 1 bytes exactly if they share their first byte and
-    the places after them lie in one interval for n bytes.  So common prefixes come out
-    by increasing length; an interval of one place is never looked at again.
+    counts = lengths - (LENGTH - 1)
+    string = np.repeat(np.arange(len(lengths)), counts)
+    nth = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner = docs[string]
+    removed = smallest_owners(data, (np.cumsum(lengths) - lengths)[string] + nth, owner) < owner
+    begins, ends = removed.copy(), removed.copy()
+    begins[1:] &= ~removed[:-1] | (nth[1:] == 0)
+    ends[:-1] &= ~removed[1:] | (nth[1:] == 0)
+    first = np.flatnonzero(begins)
+    return string[first], nth[first], nth[np.flatnonzero(ends)] + LENGTH
+
+
+def smallest_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For the window of `LENGTH` bytes at each start, the smallest owner of an equal one.
+
+    The windows are first put in the order of their last `SEED` bytes.  A backward
+    extension then reads the `STEP` bytes before each and orders by them alone: the sort
+    is stable, so this is the order of the longer strings, and an interval of equal
+    strings splits where these bytes differ.  All intervals grow together, by increasing
+    length up to `LENGTH`.  One that a single owner is left in has no window to remove
+    and is never looked at again.
     """
-    order, begins, prefix = _sorted_places(data)
-    rank = np.empty(len(data) + 1, dtype=np.int32)
-    rank[order] = np.arange(len(data), dtype=np.int32)
-    rank[len(data)] = len(data)
-    follows = rank[order + 1]
-    interval = np.append(np.cumsum(begins, dtype=np.int32), np.int32(-1))
-    active = np.flatnonzero(~begins)
-    for _ in range(prefix, LENGTH):
-        apart = interval[follows[active]] != interval[follows[active - 1]]
-        begins[active[apart]] = True
-        active = active[~apart]
-        interval[:-1] = np.cumsum(begins, dtype=np.int32)
-    return order, np.flatnonzero(begins)
-
-
-def _sorted_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Places in the order of their next `LENGTH` bytes, by doubling; whether each
-    differs from the one before in its first 8 bytes; and that number of bytes."""
-    size = len(data)
-    key = np.concatenate([data, np.zeros(2 * LENGTH, dtype=np.uint8)]).astype(np.uint64)
-    for width in (1, 2, 4):
-        key = (key[:-width] << np.uint64(8 * width)) | key[width:]
-    key, width, begins = key[:size], 8, None
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        changes = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        if begins is None:
-            first_rank = np.empty(size, dtype=np.int64)
-            first_rank[order] = np.cumsum(changes)
-        if width == LENGTH:
-            prefix = first_rank[order]
-            return order, np.concatenate([[True], prefix[1:] != prefix[:-1]]), 8
-        begins = changes
-        rank = np.zeros(size + LENGTH, dtype=np.uint64)
-        rank[order] = np.cumsum(changes)
-        further = min(width, LENGTH - width)
-        key = (rank[:size] << np.uint64(32)) | rank[further:size + further]
-        width += further
-
-
-def _kept_text(block: pa.RecordBatch, columns: list[str], whole_characters: bool) -> pa.RecordBatch:
+    window, smallest = np.arange(len(starts)), owners[:0]
+    strings = _numbers_at(data, starts + (LENGTH - SEED), ">u8")
+    interval = np.zeros(len(starts), dtype=np.int32)
+    for length in range(SEED, LENGTH + 1, STEP):
+        if length > SEED:
+            strings = _numbers_at(data, starts[window] + (LENGTH - length), ">u2")
+        order = np.argsort(strings, kind="stable")
+        window, interval, strings = window[order], interval[order], strings[order]
+        begins = np.ones(len(window), dtype=bool)
+        begins[1:] = (strings[1:] != strings[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(begins, dtype=np.int32)
+        if length in CHECKED:
+            owner, first = owners[window], np.flatnonzero(begins)
+            if not len(first):
+                break
+            smallest = np.minimum.reduceat(owner, first)[interval - 1]
+            several = np.logical_or.reduceat(owner != smallest, first)[interval - 1]
+            window, interval, smallest = window[several], interval[several], smallest[several]
+    least = owners.copy()
+    least[window] = smallest
+    return least
+
+
+def _numbers_at(data: np.ndarray, places: np.ndarray, kind: str) -> np.ndarray:
+    """The bytes at each place as one number, in the order of byte strings."""
+    kind = np.dtype(kind)
+    return np.ndarray(max(len(data) - kind.itemsize + 1, 0), kind, data, strides=(1,))[places].astype(kind.newbyteorder("="))
+
+
+def _kept_text(block: pa.RecordBatch, whole_characters: bool) -> pa.RecordBatch:
     data, offsets = text_bytes(block.column("text"))
     spans = block.column("spans")
     bounds = spans.offsets.to_numpy()
@@ -378,5 +384,5 @@ def _kept_text(block: pa.RecordBatch, columns: list[str], whole_characters: bool
     found = [pa.array(np.diff(offsets)), pa.array(np.diff(before[offsets])), pa.array(np.diff(runs[offsets])),
              pa.array(kept, pa.binary())]
     return pa.RecordBatch.from_arrays(
-        [*[block.column(name) for name in columns], *found],
-        names=[*columns, "n_bytes", "n_removed", "n_spans", "kept"])
+        [block.column("others"), block.column("text"), *found],
+        names=["others", "text", "n_bytes", "n_removed", "n_spans", "kept"])

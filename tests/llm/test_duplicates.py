@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 import corpus_pipeline
 from carrel.llm import contamination, near_copies, repeats
 
@@ -83,6 +85,35 @@ def test_repeats_match_a_search_for_every_string(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(docs)
 
 
+def test_repeats_among_copies_in_few_blocks(spark):
+    docs = {i: f"passage number one goes on for more than fifty bytes and ends with {i % 7}" for i in range(50)}
+    found = repeats.remove_repeats(spark.createDataFrame(list(docs.items()), SCHEMA).repartition(3)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(docs)
+
+
+def test_windows_have_the_smallest_owner_of_their_equals():
+    rng = np.random.default_rng(2)
+    data = rng.choice(np.frombuffer(b"ab", dtype=np.uint8), 3000)
+    data[500:900] = data[1500:1900] = data[2500:2900] = data[:400]
+    starts, owners = np.arange(2951), rng.integers(0, 9, 2951)
+    least = {}
+    for start, owner in zip(starts, owners):
+        window = data[start:start + 50].tobytes()
+        least[window] = min(owner, least.get(window, owner))
+    found = repeats.smallest_owners(data, starts, owners)
+    assert found.tolist() == [least[data[start:start + 50].tobytes()] for start in starts]
+    assert len(repeats.smallest_owners(data[:0], starts[:0], owners[:0])) == 0
+
+
+def test_columns_named_like_inner_ones_pass_through(spark):
+    passage = "a passage of more than fifty bytes that two documents have in common"
+    rows = [(1, passage, "a", "b", "c", "d"), (2, passage + "!", None, "f", "g", "h")]
+    docs = spark.createDataFrame(rows, SCHEMA + ", spans string, doc string, text_key string, kept string")
+    found = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.spans, r.doc, r.text_key, bytes(r.kept)) for r in found] == [
+        ("a", "b", "c", passage.encode()), (None, "f", "g", b"!")]
+
+
 def test_a_copy_elsewhere_keeps_the_passage_of_near_copies(spark):
     rng = random.Random(6)
     passage, *ends = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (120, 60, 60)]
