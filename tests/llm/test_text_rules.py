@@ -102,10 +102,19 @@ def test_only_large_buckets_split(spark):
     assert all(r.shard_bytes == sizes[r.shard] for r in found.collect())
 
 
-def test_copies_are_cut_into_pages(spark):
-    docs = spark.range(500).select(F.lit(1).alias("doc_id"), F.lit("x" * 100).alias("text"))
-    found = shards.assign_shards(docs, 10_000, ["doc_id"]).groupBy("shard").agg(F.sum("n_bytes").alias("n")).collect()
-    assert len(found) > 4 and sum(r.n for r in found) == 50_000
+def test_no_shard_exceeds_its_limit_unless_it_is_one_text(spark):
+    # Copies worth many chunks, copies above half the limit, texts above all of it, and odd rows.
+    sizes = [100] * 4000 + [700] * 9 + [5000] * 3 + list(range(0, 900, 7))
+    rows = [(1 if size in (100, 700, 5000) else i, "x" * size, "in") for i, size in enumerate(sizes)] + [(None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, prefix string").repartition(5)
+    found = shards.assign_shards(docs, 1000, ["doc_id"]).collect()
+    assert Counter((r.doc_id, r.text, r.prefix) for r in found) == Counter(rows)
+    held = {}
+    for row in found:
+        held.setdefault(row.shard, []).append(row.n_bytes)
+    assert all(sum(shard) <= 1000 or len(shard) == 1 for shard in held.values())
+    # Pages of copies lack one text at most, but for the last of each chunk.
+    assert sum(shard in ([100] * 9, [100] * 10) for shard in held.values()) > 300
 
 
 def test_control_strings_survive_the_round_trip(spark):
