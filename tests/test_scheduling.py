@@ -99,6 +99,27 @@ def test_first_come_first_served_matches_one_by_one(spark):
     assert {r.id: (r.resource_id, r.stands, r.blocked_by) for r in found} == one_by_one(rows)
 
 
+def test_busy_resources_are_judged_day_by_day(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BUSY", 100)
+    rng = random.Random(2)
+    rows = []
+    for i in range(1500):
+        start = rng.randrange(0, 240)
+        rows.append((i, min(rng.randrange(20), 5), rng.randrange(50), start, start + rng.choice([1, 1, 2, 3, 8, 30])))
+    # A chain in which every booking overlaps the next across midnight, among many short ones.
+    rows += [(2000 + i, 9, i, 20 * i, 20 * i + 22) for i in range(6)] + [(3000 + i, 9, 99, 200 + i, 201 + i) for i in range(100)]
+    found = ops.resolve_double_bookings(booking_rows(spark, rows)).collect()
+    assert {r.id: (r.resource_id, r.stands, r.blocked_by) for r in found} == one_by_one(rows)
+
+
+def test_a_chain_over_many_days_takes_one_pass(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ops, "work_path", lambda spark, name: str(tmp_path / name))
+    rows = [(i, 9, i, 20 * i, 20 * i + 22) for i in range(6)]
+    found = ops.resolve_double_bookings(booking_rows(spark, rows)).collect()
+    assert {r.id: (r.resource_id, r.stands, r.blocked_by) for r in found} == one_by_one(rows)
+    assert not list(tmp_path.glob("*/crossing-*"))
+
+
 def moved_one_by_one(bookings, resources):
     live = [b for b in bookings if b.created_at <= AS_OF and (b.cancelled_at is None or b.cancelled_at > AS_OF) and b.end_time > b.start_time]
     known, busy, found = {r.id: r for r in resources}, {}, {}
