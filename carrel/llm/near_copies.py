@@ -13,7 +13,9 @@ first.  Sets that link differ in few shingles, so
   combinations over a longer prefix.  Passages that many documents share thus bring
   together only documents that consist of them.
 
-Candidates are verified on the whole sets.  To link a large group without comparing
+Every set has a sketch of about a bit per shingle, which rules out most candidates that
+don't link, and none that do (see `_sketch`).  Only for the others whole sets are fetched
+and compared.  To link a large group without comparing
 all its pairs, every document is first compared with the plainest one it shares a key
 with (that with the fewest rare shingles, then the longest).  Pairs still in different groups then meet
 by their rare shingles, or, where these are few, by what they change: if documents do
@@ -47,7 +49,7 @@ SMALL_SET = 50  # shingles; below this, one is enough
 FREQUENT = 20
 MAX_FREQUENT = 1 << 18
 
-KEYS = "doc_id long, n_shingles long, set_key long, n_rare long, rare array<long>, frequent array<long>"
+KEYS = "doc_id long, n_shingles long, set_key long, n_rare long, rare array<long>, frequent array<long>, sketch array<long>"
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -63,14 +65,18 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     documents = stored(index_keys(docs, frequent_shingles(docs)), "documents")
     keys = stored(_shared_keys(documents), "keys")
-    sets = stored(_sets_of(docs, documents, keys), "sets")
     nodes = keys.select(F.col("set_key").alias("node")).distinct()
 
-    links = stored(_verified(_plainest_partners(keys), sets), "links")
+    pairs = stored(_possible(_plainest_partners(keys), documents), "pairs")
+    links = stored(_verified(pairs, stored(_sets_of(docs, documents, _ends(pairs)), "sets")), "links")
     groups = stored(connected_components(nodes, links), "groups")
     still_open = stored(_open_keys(keys.join(groups, F.col("set_key") == F.col("node"))), "open-keys")
-    changes = stored(_changes(_references(still_open.where("combined")), sets), "changes")
-    pairs = _open_pairs(still_open.where("not combined")).unionByName(_changed_alike(changes)).distinct()
+    references = stored(_references(still_open.where("combined")), "references")
+    pairs = stored(_possible(_open_pairs(still_open.where("not combined")), documents), "open-pairs")
+    compared = _ends(pairs).unionByName(_ends(references.select(F.col("set_key").alias("src"), F.col("reference").alias("dst"))))
+    sets = stored(_sets_of(docs, documents, compared.distinct()), "open-sets")
+    changes = stored(_changes(references, sets), "changes")
+    pairs = pairs.unionByName(_changed_alike(changes)).distinct()
     near = changes.where("not far").select(F.col("set_key").alias("src"), F.col("reference").alias("dst"))
     more = stored(_verified(pairs, sets).unionByName(near), "more-links")
     groups = connected_components(nodes, links.unionByName(more))
@@ -139,16 +145,16 @@ def index_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 often = np.isin(shingles, sent.value)
                 rows = [_keys_of(shingles[low:high], often[low:high])
                         for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                set_key, n_rare, rare, pairs = zip(*rows)
+                set_key, n_rare, rare, pairs, sketch = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_key, pa.int64()),
-                     pa.array(n_rare, pa.int64()), _lists(rare), _lists(pairs)],
-                    names=["doc_id", "n_shingles", "set_key", "n_rare", "rare", "frequent"])
+                     pa.array(n_rare, pa.int64()), _lists(rare), _lists(pairs), _lists(sketch)],
+                    names=["doc_id", "n_shingles", "set_key", "n_rare", "rare", "frequent", "sketch"])
 
     return docs.mapInArrow(build, KEYS)
 
 
-def _keys_of(shingles: np.ndarray, often: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
+def _keys_of(shingles: np.ndarray, often: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
     size = len(shingles)
     rare, frequent = shingles[~often], shingles[often]
     # Linked sets lack at most a fifth of this set, and differ in a quarter in all.
@@ -160,7 +166,19 @@ def _keys_of(shingles: np.ndarray, often: np.ndarray) -> tuple[int, int, np.ndar
         # only the other has breaks one; one pair more must remain.
         length = 2 + own + both - 2 * len(rare) + 2 * min(EVIDENCE - 1, len(rare))
         pairs = window_hashes(frequent[:max(length, 2)], 2)
-    return _set_key(shingles), len(rare), rare[:own + EVIDENCE], pairs
+    return _set_key(shingles), len(rare), rare[:own + EVIDENCE], pairs, _sketch(shingles)
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles falls in each of as many places: a
+    power of two, 64 at least and no fewer than the shingles.
+
+    A shingle that only one of two sets has changes one bit, so their sketches differ in no
+    more bits than the sets differ in shingles.
+    """
+    places = max(64, 1 << max(len(shingles) - 1, 0).bit_length())
+    counts = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.uint64)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -197,15 +215,31 @@ def _shared_keys(documents: DataFrame) -> DataFrame:
         F.when(is_combined, edits).otherwise(0).cast("long").alias("edits"))
 
 
-def _sets_of(docs: DataFrame, documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole sets of all nodes that may be in a candidate pair, each once.
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The nodes of the pairs (src, dst), each once."""
+    return pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
+
+
+def _possible(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (src, dst) whose sketches leave a similarity of 80 % possible: linked sets
+    differ in a ninth of their added sizes at most."""
+    sketches = documents.select("set_key", "n_shingles", "sketch").join(_ends(pairs), "set_key", "left_semi").dropDuplicates(["set_key"])
+    first, second = (sketches.select(F.col("set_key").alias(node), F.col("n_shingles").alias(f"{node}_size"), F.col("sketch").alias(f"{node}_sketch"))
+                     for node in ("src", "dst"))
+    # Folding a sketch gives that with half as many places; sizes differ by a quarter at most.
+    short = "least(size(src_sketch), size(dst_sketch))"
+    src, dst = (f"if(size({one}) = {short}, {one}, zip_with(slice({one}, 1, {short}), slice({one}, {short} + 1, {short}), (a, b) -> a ^ b))"
+                for one in ("src_sketch", "dst_sketch"))
+    differ = F.expr(f"aggregate(zip_with({src}, {dst}, (a, b) -> bit_count(a ^ b)), 0, (n, bits) -> n + bits)")
+    return pairs.join(first, "src").join(second, "dst").where(9 * differ <= F.col("src_size") + F.col("dst_size")).select("src", "dst")
+
+
+def _sets_of(docs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The whole sets of the nodes (set_key), each once.
 
     A set's text is found by the id of one of its documents.  Where that id is null or
     several rows have it, the texts found are told apart by their own set keys.
     """
-    evidence = keys.groupBy("set_key").agg(F.count("*").alias("n_keys"), F.max("combined").alias("combined"),
-                                           F.first("n_shingles").alias("n"))
-    nodes = evidence.where((F.col("n_keys") >= EVIDENCE) | F.col("combined") | (F.col("n") < SMALL_SET))
     rows = documents.groupBy("doc_id").agg(F.count("*").alias("n_rows")).withColumnRenamed("doc_id", "id")
     chosen = documents.join(nodes, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(
         rows, F.col("doc_id").eqNullSafe(F.col("id"))).select(

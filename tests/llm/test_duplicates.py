@@ -64,6 +64,20 @@ def test_rows_that_share_an_id_or_have_none_keep_their_links(spark):
     assert sorted(((r.n_shingles, r.component_id) for r in found if r.doc_id is None), key=str) == [(1, None), (55, 7)]
 
 
+def test_sketches_rule_out_sets_that_only_share_a_passage(spark, monkeypatch):
+    fetched = []
+    sets_of = near_copies._sets_of
+    monkeypatch.setattr(near_copies, "_sets_of", lambda docs, documents, nodes: fetched.append(nodes.count()) or sets_of(docs, documents, nodes))
+    passage = " ".join(f"p{i}" for i in range(150))
+    docs = {i: f"{passage} " + " ".join(f"w{i}x{j}" for j in range(150)) for i in range(10)}
+    # Near copies with 255 and 257 shingles have sketches of different lengths.
+    words = [f"v{i}" for i in range(261)]
+    docs |= {20: " ".join(words), 21: " ".join(words[:-2])}
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(docs.items()), SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(docs)
+    assert sum(fetched) == 2
+
+
 def without_repeats(docs):
     first, kept = {}, {}
     for i in sorted(docs):
