load_booking_events: find a batch's changes in one join, rewrite only their days

Symptom: Merging a batch into the events table read the batch and the stored events several times, and rewrote every day the batch mentioned even if its events were already stored.
Evidence: On 1.21 million events (three loads), 28.4 million rows were read in 33 Parquet scans, with 5 sort-merge joins and 633 MB of shuffle; the join with the stored copies was computed twice, and merged days were shuffled twice.
Fix: New and earlier events are found by one join and written once; only their days are merged, and these are moved by day and sorted by event id once, as they are put in place. A batch without rejected rows is not read to look for them.
Effect: at 1 GB of input CPU 1105 -> 761 s, shuffle 6.26 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.75 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3944 -> 2532 s, shuffle 37.48 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 32.69 -> 16.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1105 -> 737 s, shuffle 6.21 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 2.73 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -7,12 +7,12 @@ first (earliest ``ingested_at``) is kept, and ``day`` is the UTC date of its
 ``event_time``.  Loading a batch again finds nothing to change and writes
 nothing.
 
-Only the days a batch touches are rewritten.  They are found from the batch and
-from the stored copies of its events, which are looked up by an ``event_id``
-range filter that reaches the Parquet scan; days are written sorted by
-``event_id`` so that filter skips most row groups.  The new content of those
-days is staged under the work area first, because Spark cannot overwrite a
-folder while reading it.
+Only the days that a batch changes are rewritten.  The new and earlier copies
+are found by one join with the stored copies of the batch's events, which are
+looked up by an ``event_id`` range filter that reaches the Parquet scan; days
+are written sorted by ``event_id`` so that filter skips most row groups.  The
+new content of those days is staged under the work area first, because Spark
+cannot overwrite a folder while reading it.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from carrel import schemas
 from carrel.functions.time import utc_date
@@ -31,6 +31,7 @@ from carrel.session import work_path
 from carrel.sources.sinks import replace_days
 
 EVENTS_TABLE_SCHEMA = StructType(schemas.BOOKING_EVENTS.fields + [StructField("day", DateType())])
+CHANGES_SCHEMA = StructType(schemas.BOOKING_EVENTS.fields + [StructField("days", ArrayType(DateType()))])
 
 
 def _conform(batch: DataFrame) -> DataFrame:
@@ -40,23 +41,39 @@ def _conform(batch: DataFrame) -> DataFrame:
     )
 
 
+def _known_kind() -> Column:
+    return F.coalesce(F.col("kind").isin(*EVENT_KINDS), F.lit(False))
+
+
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, rejected rows with a reason).  The kind must be one of
     the feed's event kinds, as exact text."""
     typed = _conform(batch)
-    known = F.coalesce(F.col("kind").isin(*EVENT_KINDS), F.lit(False))
-    rejected = typed.filter(~known).withColumn("reason", F.lit("unknown_kind"))
-    return typed.filter(known), rejected
+    rejected = typed.filter(~_known_kind()).withColumn("reason", F.lit("unknown_kind"))
+    return typed.filter(_known_kind()), rejected
+
 
+def _tally(batch: DataFrame) -> Row:
+    """Counts of loadable and rejected rows and, of the loadable ones, those without an id
+    and the range of ids; needs the ids and kinds only."""
+    known, event_id = _known_kind(), F.col("event_id")
+    return _conform(batch).agg(
+        F.count_if(known).alias("loadable"),
+        F.count_if(~known).alias("rejected"),
+        F.count_if(known & event_id.isNull()).alias("without_id"),
+        F.min(F.when(known, event_id)).alias("first_id"),
+        F.max(F.when(known, event_id)).alias("last_id"),
+    ).first()
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+
+def _stored_events(spark: SparkSession, path: str) -> DataFrame | None:
+    """The events table, or None before its first load."""
     try:
-        spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(path).limit(1).count()
+        return read_events_table(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return None
 
 
 def _with_day(events: DataFrame) -> DataFrame:
@@ -67,11 +84,21 @@ def _write_days(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "day").sortWithinPartitions("day", "event_id").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
-def _arrival_order(prefix: str = "") -> F.Column:
+def _arrival_order() -> Column:
     """The order in which copies of an event compete: first arrival, then the
     other columns (as in :func:`carrel.operators.bookings.dedupe_events`)."""
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ["ingested_at", *rest]])
+    return F.struct("ingested_at", *[c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")])
+
+
+def _with_stored_copy(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming events with ``days``, the day of the event and, if a copy is stored, the day
+    of that one, and ``changed``: whether the event is new or arrived earlier than that copy."""
+    copies = stored.select(
+        "event_id", F.col("day").alias("stored_day"), _arrival_order().alias("stored"), F.lit(True).alias("is_stored")
+    )
+    days = F.when(F.col("is_stored"), F.array("day", "stored_day")).otherwise(F.array("day"))
+    changed = F.col("is_stored").isNull() | (_arrival_order() < F.col("stored"))
+    return incoming.join(copies, "event_id", "left").select(*EVENT_COLUMNS, days.alias("days"), changed.alias("changed"))
 
 
 def merge_event_batch(
@@ -80,47 +107,39 @@ def merge_event_batch(
     """Merge one feed batch into the events table; returns row counts of the
     batch (loadable, rejected) and of the days rewritten (0 for a no-op)."""
     loadable, rejected = split_batch(batch)
-    rejected.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
-    # The de-duplicated batch is used several times below; writing it once to
-    # the shared work area computes it once and keeps it if an executor is lost.
-    batch_path = work_path(spark, "events_batch")
-    _with_day(dedupe_events(loadable)).write.parquet(batch_path)
-    incoming = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(batch_path)
-    stats = incoming.agg(F.count(F.lit(1)), F.min("event_id"), F.max("event_id")).first()
-    counts = {
-        "loadable": loadable.count(),
-        "rejected": spark.read.parquet(os.path.join(quarantine_path, f"batch={batch_id}")).count(),
-        "rewritten": 0,
-    }
-    if stats[0] == 0:
+    seen = _tally(batch)
+    # Without rejected rows the batch needn't be read for them; the folder is written anyway.
+    set_aside = rejected if seen["rejected"] else rejected.limit(0)
+    set_aside.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
+    counts = {"loadable": seen["loadable"], "rejected": seen["rejected"], "rewritten": 0}
+    if seen["loadable"] == 0:
         return counts
-    if not _table_exists(spark, table_path):
+    incoming = _with_day(dedupe_events(loadable))
+    stored = _stored_events(spark, table_path)
+    if stored is None:
         _write_days(incoming, table_path)
-        counts["rewritten"] = stats[0]
+        counts["rewritten"] = read_events_table(spark, table_path).count()
         return counts
 
-    stored = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(table_path)
-    copies = stored.filter(F.col("event_id").between(stats[1], stats[2])).join(
-        incoming.select("event_id"), "event_id", "left_semi"
-    )
-    # A batch changes the table only where an event is new or arrived earlier
-    # than its stored copy; otherwise the load is a no-op and writes nothing.
-    stored_side = copies.select(
-        "event_id", "day", _arrival_order().alias("_stored"), F.lit(True).alias("_present")
-    )
-    against = incoming.select("event_id", _arrival_order().alias("_incoming")).join(stored_side, "event_id", "left")
-    better = against.filter(F.col("_present").isNull() | (F.col("_incoming") < F.col("_stored")))
-    if better.limit(1).count() == 0:
-        return counts
+    # The changes are used twice below; writing them once to the shared work
+    # area computes them once and keeps them if an executor is lost.
+    changes_path = work_path(spark, "events_changes")
+    in_range = stored.filter(F.col("event_id").between(seen["first_id"], seen["last_id"]))
+    compared = _with_stored_copy(incoming, in_range)
+    # Events without an id match no stored copy; they meet theirs where the whole batch is merged.
+    changes = compared if seen["without_id"] else compared.filter("changed")
+    changes.drop("changed").write.parquet(changes_path)
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path)
     # One entry per calendar day touched: bounded by the feed's time span.
-    days = sorted(r["day"] for r in incoming.select("day").union(copies.select("day")).distinct().collect())
-    current = stored.filter(F.col("day").isin(days))
-    merged = _with_day(dedupe_events(current.select(*EVENT_COLUMNS).unionByName(incoming.select(*EVENT_COLUMNS))))
+    days = [r["day"] for r in changes.select(F.explode("days").alias("day")).distinct().collect()]
+    if not days:
+        return counts
+    # Events without a time have no day; their partition is kept whole, too.
+    current = stored.filter(F.col("day").isin(days) | F.col("day").isNull())
+    merged = _with_day(dedupe_events(current.select(*EVENT_COLUMNS).unionByName(changes.select(*EVENT_COLUMNS))))
     staged = work_path(spark, "events_merge")
-    _write_days(merged, staged)
-    staged_df = spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(staged)
-    replace_days(spark, table_path, staged_df, days)
-    counts["rewritten"] = staged_df.count()
+    merged.write.parquet(staged)
+    counts["rewritten"] = replace_days(spark, table_path, read_events_table(spark, staged), days, ["event_id"])
     return counts
 
 

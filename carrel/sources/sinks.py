@@ -8,6 +8,7 @@ exactly those days and leaves the others alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: list) -> None:
+def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: list, order: Sequence[str] = ()) -> int:
     """Replace the given days of a table partitioned by ``day`` with ``rows``, which hold
     nothing of other days and are not read from that table; days without rows become empty.
+    Returns the number of rows.
 
-    Rows are moved together by day, and a large day is split over several tasks.
+    Rows are moved together by day, and a large day is split over several tasks.  With
+    ``order``, each file is sorted by these columns.
     """
     if not days:
-        return
-    left = {r["day"] for r in rows.select("day").distinct().collect()}
-    overwrite_partitions(rows.hint("rebalance", "day"), path, ["day"])
+        return 0
+    left = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+    overwrite_partitions(rows.hint("rebalance", "day").sortWithinPartitions("day", *order), path, ["day"])
     clear_days(spark, path, StructType([f for f in rows.schema if f.name != "day"]), [day for day in days if day not in left])
+    return sum(left.values())
 
 
 def clear_days(spark: SparkSession, path: str, schema: StructType, days: list) -> None:
