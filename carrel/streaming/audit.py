@@ -87,7 +87,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed: str
             batch_folder(quarantine, batch_id)
         )
         rows = audit_rows(batch.filter(F.col("msg").isNotNull()))
-        append_new_keys(spark, rows, batch_id, landed, LANDED_SCHEMA, "id", ["received_at", "delivery_tag"])
+        append_new_keys(spark, rows.select(*LANDED_SCHEMA.fieldNames()), batch_id, landed, "id", ["received_at", "delivery_tag"])
     finally:
         batch.unpersist()
 

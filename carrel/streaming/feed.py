@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from carrel.operators.bookings import state_column
-from carrel.streaming.sinks import append_new_keys, batch_folder, latest_per_key, read_log, upsert_log_writer
+from carrel.streaming.sinks import append_new_keys, batch_folder, first_per_key, latest_per_key, read_log, upsert_log_writer
 
 DELAY = "7 days"
 WINDOW = "1 hour"
@@ -89,8 +89,7 @@ NOTIFICATION_SCHEMA = StructType([
 
 
 def notification_rows(events: DataFrame, users: DataFrame) -> DataFrame:
-    """A notification row per event; only creates and cancels get a message, and only
-    they are written.  Nothing is sent."""
+    """A notification row per event; only creates and cancels get a message.  Nothing is sent."""
     people = users.select(F.col("id").alias("user_id"), "username", "email")
     verb = F.when(F.col("kind") == "CREATE", F.lit(" created")).when(F.col("kind") == "CANCEL", F.lit(" cancelled"))
     return events.join(people, "user_id", "left").select(
@@ -115,17 +114,20 @@ def start_notifications(events, users, sink: str, checkpoint: str, trigger=None)
     """
     spark = events.sparkSession
 
+    def notifications(new: DataFrame) -> DataFrame:
+        wanted = new.where(F.col("kind").isin("CREATE", "CANCEL")).withColumnRenamed("notification_id", "event_id")
+        # An account listed twice doesn't give a second notification.
+        return first_per_key(notification_rows(wanted, users), "notification_id", ["ingested_at"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.persist()
+        # Copies of an event that agree in these columns give the same notification.
+        arrivals = batch.select(
+            F.col("event_id").alias("notification_id"), "booking_id", "kind", "event_time", "ingested_at", "user_id"
+        ).persist()
         try:
-            rows = first.groupBy("event_id").agg(F.min(F.struct("ingested_at", *[
-                c for c in first.columns if c not in ("event_id", "ingested_at")])).alias("_f")).select(
-                "event_id", "_f.*")
-            chosen = notification_rows(rows, users)
-            append_new_keys(spark, chosen, batch_id, sink, NOTIFICATION_SCHEMA, "notification_id", ["ingested_at"],
-                            wanted=F.col("kind").isin("CREATE", "CANCEL"))
+            append_new_keys(spark, arrivals, batch_id, sink, "notification_id", ["ingested_at"], notifications)
         finally:
-            first.unpersist()
+            arrivals.unpersist()
 
     return events.writeStream.option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})

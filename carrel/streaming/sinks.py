@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -65,31 +65,34 @@ def run_to_end(query: StreamingQuery) -> None:
 KEY_BLOCK = 1_000_000
 
 
+def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The first copy of every key: smallest ``order`` values, then the other columns as they stand."""
+    rest = [c for c in rows.columns if c != key and c not in order]
+    first = rows.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_f"))
+    return first.select(key, "_f.*").select(*rows.columns)
+
+
 def append_new_keys(
-    spark: SparkSession, rows: DataFrame, batch_id: int, sink: str, schema: StructType, key: str, order: list[str],
-    wanted: Column | None = None,
+    spark: SparkSession, rows: DataFrame, batch_id: int, sink: str, key: str, order: list[str],
+    complete: Callable[[DataFrame], DataFrame] = lambda new: new,
 ) -> None:
     """Append the first copy (smallest ``order`` values) of every key that no
-    earlier micro-batch had; with ``wanted``, only those that meet it.
+    earlier micro-batch had; ``complete`` makes the table's rows of them.
 
     All keys go into an index beside the table, ``<sink>-keys``, in one folder per block of
     ids.  A batch looks up only the blocks of its own keys, so an old redelivery doesn't
     bring the whole history back.  A batch's own keys don't count, and a repeated batch
     replaces them, so a replay writes the same rows.
     """
-    rest = [c for c in schema.fieldNames() if c != key and c not in order]
     block = F.floor(F.col(key) / KEY_BLOCK).cast("long")
-    first = (
-        rows.groupBy(key)
-        .agg(F.min(F.struct(*order, *rest)).alias("_f"))
-        .select(key, "_f.*")
-        .select(*schema.fieldNames())
-    )
-    blocks = [r[0] for r in first.select(block).distinct().collect()]
+    blocks = [r[0] for r in rows.select(block).distinct().collect()]
     index = StructType([StructField(key, LongType()), StructField("block", LongType())])
     earlier = read_log(spark, f"{sink}-keys", index).where(F.col("block").isin(blocks) & (F.col("batch_id") != batch_id))
-    new = first.join(earlier.select(key), key, "left_anti")
-    keys = new.select(key, block.alias("block"), F.lit(batch_id).alias("batch_id"))
-    overwrite_partitions(keys, f"{sink}-keys", ["block", "batch_id"])
-    kept = new if wanted is None else new.where(wanted)
-    kept.sortWithinPartitions(key).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+    keys = rows.select(key).distinct().join(earlier.select(key), key, "left_anti")
+    overwrite_partitions(keys.select(key, block.alias("block"), F.lit(batch_id).alias("batch_id")), f"{sink}-keys", ["block", "batch_id"])
+    # The keys just written tell the new rows, without another look at those of earlier batches.
+    written = read_log(spark, batch_folder(f"{sink}-keys/block=*", batch_id), index).select(key, F.lit(True).alias("is_written"))
+    # A row without a key matches no other and so is always new.
+    first = first_per_key(rows, key, order).join(written, key, "left")
+    new = first.where(F.col("is_written") | F.col(key).isNull()).drop("is_written")
+    complete(new).sortWithinPartitions(key).write.mode("overwrite").parquet(batch_folder(sink, batch_id))

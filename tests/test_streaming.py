@@ -2,7 +2,7 @@ from datetime import datetime, timedelta, timezone
 
 from carrel import schemas
 from carrel.streaming import feed
-from carrel.streaming.sinks import run_to_end
+from carrel.streaming.sinks import append_new_keys, run_to_end
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -92,6 +92,41 @@ def test_notifications_once_per_event_across_restart(spark, tmp_path):
     assert {r["kind"] for r in spark.read.parquet(sink).collect()} == {"CREATE", "CANCEL"}
 
 
+def test_only_rows_with_new_keys_are_completed(spark, tmp_path):
+    sink, completed = str(tmp_path / "sink"), []
+
+    def complete(new):
+        completed.append(sorted((r["id"] or 0, r["n"]) for r in new.collect()))
+        return new
+
+    batches = [
+        [(1, 5), (1, 4), (2, 7), (None, 3)],
+        [(2, 1), (3_000_000, 2), (None, 9), (None, 8)],  # rows without a key are new in every batch
+        [(1, 1), (3_000_000, 1)],                        # nothing new
+    ]
+    for batch_id in (0, 1, 1, 2):  # the second batch is repeated, as after a restart
+        rows = spark.createDataFrame(batches[batch_id], "id long, n long")
+        append_new_keys(spark, rows, batch_id, sink, "id", ["n"], complete)
+    again = [(0, 8), (3_000_000, 2)]
+    assert completed == [[(0, 3), (1, 4), (2, 7)], again, again, []]
+    rows = spark.read.parquet(sink).select("id", "n").collect()
+    assert sorted((r["id"] or 0, r["n"]) for r in rows) == [(0, 3), (0, 8), (1, 4), (2, 7), (3_000_000, 2)]
+
+
+def test_notification_of_an_account_listed_twice_or_unknown(spark, tmp_path):
+    folder, sink, ckpt = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    # Made-up accounts and events for the test.
+    users = spark.createDataFrame([(7, "bob", "a@example.org"), (7, "ann", "b@example.org"), (7, "ann", "b@example.org")],
+                                  "id bigint, username string, email string")
+    rows = [(1, 1, "CREATE", at(0), at(0), 7, 71, at(1), at(2), "web"), (2, 2, "CREATE", at(0), at(0), 8, 71, at(1), at(2), "web"),
+            # Two copies of one event: the check-in arrived first.
+            (3, 3, "CREATE", at(0), at(2), 7, 71, at(1), at(2), "web"), (3, 3, "CHECK_IN", at(0), at(1), 7, 71, at(1), at(2), "web")]
+    spark.createDataFrame(rows, schemas.BOOKING_EVENTS).coalesce(1).write.parquet(folder)
+    run(spark, folder, lambda s: feed.start_notifications(s, users, sink, ckpt))
+    got = feed.notifications_table(spark, sink).collect()
+    assert sorted((r["notification_id"], r["username"], r["email"]) for r in got) == [(1, "ann", "b@example.org"), (2, None, None)]
+
+
 def test_audit_landing_quarantines_and_lands_each_id_once(spark, tmp_path):
     from carrel.streaming import audit
 
